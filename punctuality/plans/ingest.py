@@ -21,8 +21,8 @@ from punctuality.schema import (
     LEGACY_COLUMN_NAMES,
     LEGACY_SOURCES,
     QUERY_COLUMNS,
-    RAW_COLUMN_NAMES,
 )
+from punctuality.sources.archives import archive_export_lines, read_archives
 from punctuality.sources.export_lines import (
     bad_reason,
     check_required_columns,
@@ -87,6 +87,12 @@ def ingest_flights_legacy_columns_job(
     return ingest_flights(spark, lines, table_path or run_dir(spark, "flight_table_legacy"), legacy=True)
 
 
+def ingest_archives_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Read the delivered ZIP archives in parallel and load their CSV members into the flight table."""
+    lines = archive_export_lines(read_archives(spark, tables_dir))
+    return ingest_flights(spark, lines, table_path or run_dir(spark, "flight_table_from_archives"))
+
+
 def ingest_with_quarantine_job(
     spark: SparkSession,
     tables_dir: str,
@@ -157,5 +163,5 @@ FROM d
 INGEST_FLIGHTS_SQL = _ingest_sql(legacy=False)
 INGEST_FLIGHTS_LEGACY_COLUMNS_SQL = _ingest_sql(legacy=True)
 
-# Every raw name the ingest reads, for checks of the export headers.
-REQUIRED_RAW_COLUMNS = list(RAW_COLUMN_NAMES)
+# A stored flight table read back: the same bag of rows as the input table.
+FLIGHT_TABLE_READ_BACK_SQL = f"SELECT {', '.join(QUERY_COLUMNS)} FROM flight_legs"
