@@ -46,7 +46,7 @@ RANKING_COLUMNS = ["rank", "flight_code", "avg_delay", "number_of_flights"]
 ROUTE_RANKING_COLUMNS = ["origin", "dest", *RANKING_COLUMNS]
 
 
-def _route_or_default(spark, tables_dir, origin, dest) -> tuple[str, str]:
+def route_or_default(spark, tables_dir, origin, dest) -> tuple[str, str]:
     if origin is None or dest is None:
         d_origin, d_dest = default_route(spark, tables_dir)
         origin = d_origin if origin is None else origin
@@ -224,7 +224,7 @@ def best_flights_job(
     k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
     """Rank one route; the route defaults to line 1 of the route list."""
-    origin, dest = _route_or_default(spark, tables_dir, origin, dest)
+    origin, dest = route_or_default(spark, tables_dir, origin, dest)
     return best_flights(read_flight_legs(spark, tables_dir), origin, dest, active_since, min_flights, k)
 
 
@@ -237,7 +237,7 @@ def best_flights_both_directions_job(
     min_flights: int = DEFAULT_MIN_FLIGHTS,
     k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
-    origin, dest = _route_or_default(spark, tables_dir, origin, dest)
+    origin, dest = route_or_default(spark, tables_dir, origin, dest)
     return best_flights_both_directions(
         read_flight_legs(spark, tables_dir), origin, dest, active_since, min_flights, k
     )
@@ -273,7 +273,7 @@ def active_flights_job(
     dest: str | None = None,
     active_since: dt.date = DEFAULT_ACTIVE_SINCE,
 ) -> DataFrame:
-    origin, dest = _route_or_default(spark, tables_dir, origin, dest)
+    origin, dest = route_or_default(spark, tables_dir, origin, dest)
     return active_flights(read_flight_legs(spark, tables_dir), origin, dest, active_since)
 
 
@@ -294,7 +294,7 @@ def route_flight_delay_stats_job(
     dest: str | None = None,
     min_flights: int = DEFAULT_MIN_FLIGHTS,
 ) -> DataFrame:
-    origin, dest = _route_or_default(spark, tables_dir, origin, dest)
+    origin, dest = route_or_default(spark, tables_dir, origin, dest)
     return route_flight_delay_stats(read_flight_legs(spark, tables_dir), origin, dest, min_flights)
 
 
