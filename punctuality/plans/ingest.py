@@ -12,12 +12,14 @@ table read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.schema import (
     CANONICAL_TO_RAW,
     FLIGHT_COLUMNS,
+    FLIGHT_SCHEMA,
     LEGACY_COLUMN_NAMES,
     LEGACY_SOURCES,
     QUERY_COLUMNS,
@@ -87,6 +89,94 @@ def ingest_flights_legacy_columns_job(
     return ingest_flights(spark, lines, table_path or run_dir(spark, "flight_table_legacy"), legacy=True)
 
 
+# Partition column naming the delivery (export file or archive) of each row.
+SOURCE_FILE_COLUMN = "source_file"
+SOURCE_ARCHIVE_COLUMN = "source_archive"
+# Folder inside an incrementally loaded table that logs every load.
+LOAD_LOG = "_loads"
+
+
+def _write_by_source(rows: DataFrame, table_path: str, source_col: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(source_col)
+        .parquet(table_path)
+    )
+
+
+def load_export_files(lines: DataFrame, table_path: str) -> None:
+    """Load whole export files into ``table_path``, one partition per source file.
+
+    Dynamic partition overwrite replaces the partitions of the files present
+    and nothing else: loading a file again (a rerun, a replayed batch or a new
+    delivery under the same name) replaces its rows instead of adding to them.
+    """
+    headers = file_headers(lines)
+    if not check_required_columns(headers):
+        return
+    rows = flight_rows(parse_exports(lines, headers), strict=True, keep=["file_name"])
+    _write_by_source(rows.withColumnRenamed("file_name", SOURCE_FILE_COLUMN), table_path, SOURCE_FILE_COLUMN)
+
+
+def load_archives(archives: DataFrame, table_path: str) -> None:
+    """Load delivered archives into ``table_path``, one partition per archive name.
+
+    Member lines are named ``<archive>/<member>``, so the archive of every row
+    is the part of its file name before the first slash. A later delivery of
+    an archive replaces every row of its earlier delivery.
+    """
+    lines = archive_export_lines(archives)
+    headers = file_headers(lines)
+    if not check_required_columns(headers):
+        return
+    rows = flight_rows(parse_exports(lines, headers), strict=True, keep=["file_name"])
+    rows = rows.withColumn(SOURCE_ARCHIVE_COLUMN, F.substring_index("file_name", "/", 1)).drop("file_name")
+    _write_by_source(rows, table_path, SOURCE_ARCHIVE_COLUMN)
+
+
+def _log_load(spark: SparkSession, table_path: str, names: DataFrame, kind: str) -> None:
+    (
+        names.select(F.col(names.columns[0]).alias("name"))
+        .distinct()
+        .withColumn("kind", F.lit(kind))
+        .withColumn("loaded_at", F.current_timestamp())
+        .write.mode("append")
+        .parquet(f"{table_path}/{LOAD_LOG}")
+    )
+
+
+def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The incrementally loaded flight table with its 31 columns; empty before the first load."""
+    try:
+        return read_flight_table(spark, table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], FLIGHT_SCHEMA)
+
+
+def loaded_sources(spark: SparkSession, table_path: str) -> DataFrame:
+    """The load log: one row per source file or archive and load."""
+    return spark.read.parquet(f"{table_path}/{LOAD_LOG}")
+
+
+def ingest_flights_incremental(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+    """Add a delivery of export files to the flight table at ``table_path``; return the table.
+
+    Safe to rerun after a stop: the data write replaces exactly the
+    partitions of the delivered files, and the load is logged only after it.
+    """
+    load_export_files(lines, table_path)
+    _log_load(spark, table_path, lines.select("file_name"), "export_file")
+    return read_loaded_table(spark, table_path)
+
+
+def ingest_archives_incremental(spark: SparkSession, archives: DataFrame, table_path: str) -> DataFrame:
+    """Add a delivery of archives to the flight table at ``table_path``; return the table."""
+    load_archives(archives, table_path)
+    _log_load(spark, table_path, archives.select("archive_name"), "archive")
+    return read_loaded_table(spark, table_path)
+
+
 def ingest_archives_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Read the delivered ZIP archives in parallel and load their CSV members into the flight table."""
     lines = archive_export_lines(read_archives(spark, tables_dir))

@@ -70,19 +70,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_required_columns(headers: DataFrame, required: Sequence[str] = RAW_COLUMN_NAMES) -> None:
+def check_required_columns(headers: DataFrame, required: Sequence[str] = RAW_COLUMN_NAMES) -> bool:
     """Fail when a canonical column is in no file's header, naming the column.
 
-    Reads one row per distinct header name, a bounded set.
+    Returns False when there are no files at all. Reads one row per distinct
+    header name, a bounded set.
     """
     present = {
         r[0]
         for r in headers.select(F.explode("header_names").alias("n")).distinct().collect()
         if r[0] is not None
     }
+    if not present:
+        return False
     missing = [raw for raw in required if raw not in present]
     if missing:
         raise MissingColumnError(f"column(s) missing from every export file: {', '.join(missing)}")
+    return True
 
 
 def parse_exports(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -131,12 +135,15 @@ def bad_reason() -> Column:
     return F.concat_ws("; ", width, cast)
 
 
-def flight_rows(parsed: DataFrame, legacy: bool = False, strict: bool = True) -> DataFrame:
+def flight_rows(
+    parsed: DataFrame, legacy: bool = False, strict: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Project parsed lines to the flight table's columns.
 
     ``strict`` makes the job fail on the first bad line, with its file, line
     number and reason. ``legacy`` gives the original conversion's 30 columns:
-    no CarrierDelay, and WeatherDelay holding the raw carrier delay.
+    no CarrierDelay, and WeatherDelay holding the raw carrier delay. Columns
+    named in ``keep`` (such as ``file_name``) are carried along at the end.
     """
     if strict:
         guard = F.when(
@@ -159,7 +166,7 @@ def flight_rows(parsed: DataFrame, legacy: bool = False, strict: bool = True) ->
             # whatever subset of columns a later step evaluates.
             value = F.coalesce(guard.cast(types[name]), value)
         cols.append(value.cast(types[name]).alias(name))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
 def parse_file_name(col: str = "file_name") -> tuple[Column, Column]:
