@@ -44,10 +44,13 @@ from punctuality.sources.tables import read_flight_legs, read_flight_table
 
 def ingest_flights(spark: SparkSession, lines: DataFrame, table_path: str, legacy: bool = False) -> DataFrame:
     """Parse export lines into the flight table at ``table_path``; return it read back."""
-    headers = file_headers(lines)
-    check_required_columns(headers)
-    rows = flight_rows(parse_exports(lines, headers), legacy=legacy, strict=True)
-    rows.write.mode("overwrite").parquet(table_path)
+    headers = file_headers(lines).persist()
+    try:
+        files = check_required_columns(headers)
+        rows = flight_rows(parse_exports(lines, headers, files), legacy=legacy, strict=True)
+        rows.write.mode("overwrite").parquet(table_path)
+    finally:
+        headers.unpersist()
     back = spark.read.parquet(table_path)
     return back.select(*(LEGACY_COLUMN_NAMES if legacy else [n for n, _ in FLIGHT_COLUMNS]))
 
@@ -61,9 +64,10 @@ def ingest_with_quarantine(
     cannot be parsed to its column's type. The parsed lines are persisted so
     both outputs come from one parse. Returns the bad lines.
     """
-    headers = file_headers(lines)
-    check_required_columns(headers)
-    parsed = parse_exports(lines, headers).persist()
+    headers = file_headers(lines).persist()
+    files = check_required_columns(headers)
+    parsed = parse_exports(lines, headers, files).persist()
+    headers.unpersist()
     try:
         flight_rows(parsed.where(~F.col("bad")), strict=False).write.mode("overwrite").parquet(table_path)
         (
@@ -112,11 +116,15 @@ def load_export_files(lines: DataFrame, table_path: str) -> None:
     and nothing else: loading a file again (a rerun, a replayed batch or a new
     delivery under the same name) replaces its rows instead of adding to them.
     """
-    headers = file_headers(lines)
-    if not check_required_columns(headers):
-        return
-    rows = flight_rows(parse_exports(lines, headers), strict=True, keep=["file_name"])
-    _write_by_source(rows.withColumnRenamed("file_name", SOURCE_FILE_COLUMN), table_path, SOURCE_FILE_COLUMN)
+    headers = file_headers(lines).persist()
+    try:
+        files = check_required_columns(headers)
+        if not files:
+            return
+        rows = flight_rows(parse_exports(lines, headers, files), strict=True, keep=["file_name"])
+        _write_by_source(rows.withColumnRenamed("file_name", SOURCE_FILE_COLUMN), table_path, SOURCE_FILE_COLUMN)
+    finally:
+        headers.unpersist()
 
 
 def load_archives(archives: DataFrame, table_path: str) -> None:
@@ -127,12 +135,16 @@ def load_archives(archives: DataFrame, table_path: str) -> None:
     an archive replaces every row of its earlier delivery.
     """
     lines = archive_export_lines(archives)
-    headers = file_headers(lines)
-    if not check_required_columns(headers):
-        return
-    rows = flight_rows(parse_exports(lines, headers), strict=True, keep=["file_name"])
-    rows = rows.withColumn(SOURCE_ARCHIVE_COLUMN, F.substring_index("file_name", "/", 1)).drop("file_name")
-    _write_by_source(rows, table_path, SOURCE_ARCHIVE_COLUMN)
+    headers = file_headers(lines).persist()
+    try:
+        files = check_required_columns(headers)
+        if not files:
+            return
+        rows = flight_rows(parse_exports(lines, headers, files), strict=True, keep=["file_name"])
+        rows = rows.withColumn(SOURCE_ARCHIVE_COLUMN, F.substring_index("file_name", "/", 1)).drop("file_name")
+        _write_by_source(rows, table_path, SOURCE_ARCHIVE_COLUMN)
+    finally:
+        headers.unpersist()
 
 
 def _log_load(spark: SparkSession, table_path: str, names: DataFrame, kind: str) -> None:

@@ -70,38 +70,54 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_required_columns(headers: DataFrame, required: Sequence[str] = RAW_COLUMN_NAMES) -> bool:
+def header_summary(headers: DataFrame) -> tuple[int, set[str]]:
+    """Number of files and the set of header names, in one small job.
+
+    Collects one array of names per distinct header layout, a bounded set.
+    """
+    row = headers.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.collect_set("header_names").alias("layouts"),
+    ).first()
+    names = {n for layout in (row["layouts"] or []) for n in layout if n is not None}
+    return int(row["files"]), names
+
+
+def check_required_columns(headers: DataFrame, required: Sequence[str] = RAW_COLUMN_NAMES) -> int:
     """Fail when a canonical column is in no file's header, naming the column.
 
-    Returns False when there are no files at all. Reads one row per distinct
-    header name, a bounded set.
+    Returns the number of files (0 when there are none, which is not an error).
     """
-    present = {
-        r[0]
-        for r in headers.select(F.explode("header_names").alias("n")).distinct().collect()
-        if r[0] is not None
-    }
-    if not present:
-        return False
+    files, present = header_summary(headers)
+    if files == 0:
+        return 0
     missing = [raw for raw in required if raw not in present]
     if missing:
         raise MissingColumnError(f"column(s) missing from every export file: {', '.join(missing)}")
-    return True
+    return files
 
 
-def parse_exports(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int | None = None) -> DataFrame:
     """Data lines with typed canonical columns and their problems.
 
     Output columns: ``file_name, line_no, line``, the 31 canonical columns,
     ``raw_fields`` (field count), ``bad_width`` (field count differs from the
-    header's), ``bad_columns`` (names of canonical columns whose text cannot
-    be parsed) and ``bad`` (either problem).
+    header's), ``bad_columns`` (comma-separated names of canonical columns
+    whose text cannot be parsed, empty if none) and ``bad`` (either problem).
+    ``files``, when known, is the number of header rows; it decides the
+    broadcast without another pass over the headers.
+
+    Fields are unquoted once per line; each column then picks its field by
+    position and parses it with plain scalar expressions.
     """
     if headers is None:
         headers = file_headers(lines)
     positions = headers.drop("header_names")
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
-    joined = join_small(data, positions, "file_name", "inner", HEADER_BROADCAST_LIMIT)
+    if files is not None and files <= HEADER_BROADCAST_LIMIT:
+        joined = data.join(F.broadcast(positions), "file_name", "inner")
+    else:
+        joined = join_small(data, positions, "file_name", "inner", HEADER_BROADCAST_LIMIT)
     values = joined.withColumn("_fields", fields(F.col("line")))
 
     typed: list[Column] = []
@@ -112,9 +128,10 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         text = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         value = number_text(text) if name == "FlightNumber" else typed_value(text, dtype)
         typed.append(value.cast(dtype).alias(name))
-        problems.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
+        problems.append(text.isNotNull() & value.isNull())
 
     width = F.size("_fields")
+    bad_columns = F.concat_ws(", ", *[F.when(p, F.lit(n)) for p, (n, _) in zip(problems, FLIGHT_COLUMNS)])
     return values.select(
         "file_name",
         "line_no",
@@ -122,16 +139,14 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         *typed,
         width.alias("raw_fields"),
         (width != F.col("header_width")).alias("bad_width"),
-        F.filter(F.array(*problems), lambda x: x.isNotNull()).alias("bad_columns"),
-    ).withColumn("bad", F.col("bad_width") | (F.size("bad_columns") > 0))
+        bad_columns.alias("bad_columns"),
+    ).withColumn("bad", F.col("bad_width") | (F.col("bad_columns") != F.lit("")))
 
 
 def bad_reason() -> Column:
     """Human-readable reason for a bad line."""
     width = F.when(F.col("bad_width"), F.lit("field count differs from header"))
-    cast = F.when(
-        F.size("bad_columns") > 0, F.concat(F.lit("cannot parse "), F.array_join("bad_columns", ", "))
-    )
+    cast = F.when(F.col("bad_columns") != "", F.concat(F.lit("cannot parse "), F.col("bad_columns")))
     return F.concat_ws("; ", width, cast)
 
 
