@@ -133,7 +133,7 @@ def month_coverage_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.join(F.broadcast(calendar), ["year", "month"], "right")
+            calendar.join(batch, ["year", "month"], "left")
             .select("year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("number_of_flights"))
             .write.mode("overwrite")
             .parquet(result_path)
