@@ -54,7 +54,8 @@ def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CSV_LINES).select("file_name", "line_no", "line")
 
 
-def _pos_col(raw: str) -> str:
+def position_column(raw: str) -> str:
+    """Name of the header-table column holding the 1-based position of ``raw`` (0 if absent)."""
     return f"_pos_{raw}"
 
 
@@ -66,7 +67,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "file_name",
         "header_names",
         F.size("header_names").alias("header_width"),
-        *[F.array_position("header_names", F.lit(raw)).cast("int").alias(_pos_col(raw)) for raw in RAW_COLUMN_NAMES],
+        *[F.array_position("header_names", F.lit(raw)).cast("int").alias(position_column(raw)) for raw in RAW_COLUMN_NAMES],
     )
 
 
@@ -124,7 +125,7 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int
     problems: list[Column] = []
     for name, dtype in FLIGHT_COLUMNS:
         raw = CANONICAL_TO_RAW.get(name, name)
-        pos = F.col(_pos_col(raw))
+        pos = F.col(position_column(raw))
         text = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         value = number_text(text) if name == "FlightNumber" else typed_value(text, dtype)
         typed.append(value.cast(dtype).alias(name))
