@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from punctuality.functions.csv_fields import fields, header_names, number_text, typed_value
 from punctuality.operators.joins import join_small
+from punctuality.operators.partitioning import spread
 from punctuality.schema import (
     FLIGHT_COLUMNS,
     LEGACY_COLUMN_NAMES,
@@ -114,7 +115,7 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int
     if headers is None:
         headers = file_headers(lines)
     positions = headers.drop("header_names")
-    data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
+    data = spread(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"))
     if files is not None and files <= HEADER_BROADCAST_LIMIT:
         joined = data.join(F.broadcast(positions), "file_name", "inner")
     else:
