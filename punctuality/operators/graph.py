@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctuality.operators.joins import BROADCAST_ROW_LIMIT, has_at_most
+
 # PageRank steps between lineage cuts (and convergence checks).
 CHECKPOINT_EVERY = 10
 
@@ -59,7 +61,7 @@ def bfs_hops(edges: DataFrame, source: str, max_hops: int | None = None) -> Data
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-10,
     max_iterations: int = 400,
 ) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``.
@@ -83,6 +85,10 @@ def weighted_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    # The link shares are joined in every step; once proven small they are
+    # broadcast, so a step shuffles only its aggregate.
+    if has_at_most(share, BROADCAST_ROW_LIMIT):
+        share = F.broadcast(share)
     everyone = Window.partitionBy()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("previous"))
     null_node = F.lit(None).cast("string")
