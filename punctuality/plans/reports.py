@@ -266,6 +266,26 @@ def carrier_distinct_codes_approx(legs: DataFrame, lg_k: int = DISTINCT_SKETCH_L
     )
 
 
+def carrier_route_share(legs: DataFrame) -> DataFrame:
+    """Each carrier's share of a route's completed legs per year.
+
+    One aggregate per (route, year, carrier), then a window over the few
+    carrier rows of each route and year for the total.
+    """
+    base = legs.where(
+        F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col("Date").isNotNull()
+        & F.col("AirlineCode").isNotNull() & completed()
+    )
+    counts = base.groupBy(
+        F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), year_of().alias("year"),
+        F.col("AirlineCode").alias("carrier"),
+    ).agg(F.count(F.lit(1)).alias("legs"), F.avg("ArrDelay").alias("avg_arr_delay"))
+    total = F.sum("legs").over(Window.partitionBy("origin", "dest", "year"))
+    return counts.select(
+        "origin", "dest", "year", "carrier", "legs", (F.col("legs") / total).alias("share"), "avg_arr_delay"
+    )
+
+
 def airport_connectivity(legs: DataFrame, active_since: dt.date = DEFAULT_ACTIVE_SINCE) -> DataFrame:
     """Distinct destinations and origins, departures and arrivals per airport since the cutoff.
 
@@ -321,6 +341,7 @@ route_delay_median_job = _job(route_delay_median)
 route_delay_percentiles_job = _job(route_delay_percentiles)
 carrier_distinct_codes_approx_job = _job(carrier_distinct_codes_approx)
 airport_connectivity_job = _job(airport_connectivity)
+carrier_route_share_job = _job(carrier_route_share)
 
 
 # --- the same reports in DuckDB SQL -------------------------------------------
@@ -444,3 +465,16 @@ SELECT a.airport,
   (SELECT count(*) FROM l WHERE l.Dest = a.airport) AS arrivals
 FROM a
 """
+
+CARRIER_ROUTE_SHARE_SQL = f"""
+WITH c AS (
+  SELECT Origin AS origin, Dest AS dest, CAST(year(Date) AS INT) AS year, AirlineCode AS carrier,
+    count(*) AS legs, avg(ArrDelay) AS avg_arr_delay
+  FROM flight_legs
+  WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND Date IS NOT NULL AND AirlineCode IS NOT NULL AND {_COMPLETED}
+  GROUP BY 1, 2, 3, 4
+)
+SELECT origin, dest, year, carrier, legs, legs / sum(legs) OVER (PARTITION BY origin, dest, year) AS share,
+  avg_arr_delay
+FROM c
+"""

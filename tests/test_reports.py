@@ -23,6 +23,7 @@ CASES = [
     (reports.delay_group_histogram_job, reports.DELAY_GROUP_HISTOGRAM_SQL),
     (reports.route_delay_median_job, reports.ROUTE_DELAY_MEDIAN_SQL),
     (reports.airport_connectivity_job, reports.AIRPORT_CONNECTIVITY_SQL),
+    (reports.carrier_route_share_job, reports.CARRIER_ROUTE_SHARE_SQL),
 ]
 
 
