@@ -286,6 +286,52 @@ def carrier_route_share(legs: DataFrame) -> DataFrame:
     )
 
 
+def delay_recovery(legs: DataFrame) -> DataFrame:
+    """Minutes made up en route after a late departure, per carrier and year.
+
+    Looks at completed legs that left 15 or more minutes late: their mean
+    departure and arrival delay, the mean minutes recovered (departure delay
+    minus arrival delay) and the share that still arrived on time. One
+    partially combined aggregate per (carrier, year).
+    """
+    base = legs.where(
+        F.col("AirlineCode").isNotNull() & F.col("Date").isNotNull() & completed()
+        & (F.col("DepDelay") >= F.lit(LATE_MINUTES))
+    )
+    return base.groupBy(F.col("AirlineCode").alias("carrier"), year_of().alias("year")).agg(
+        F.count(F.lit(1)).alias("late_departures"),
+        F.avg("DepDelay").alias("avg_dep_delay"),
+        F.avg("ArrDelay").alias("avg_arr_delay"),
+        F.avg(F.col("DepDelay") - F.col("ArrDelay")).alias("avg_recovered_minutes"),
+        F.avg((F.col("ArrDelay") < F.lit(LATE_MINUTES)).cast("double")).alias("recovered_share"),
+    )
+
+
+def schedule_padding(legs: DataFrame) -> DataFrame:
+    """Scheduled against flown block time per route and carrier.
+
+    Over completed legs with both elapsed times: the mean scheduled and actual
+    gate-to-gate minutes, their mean difference (positive when the schedule
+    holds slack) and the share of legs that took longer than scheduled. Slack
+    in the schedule turns departure delays into on-time arrivals, so this
+    explains part of the gap between carriers' departure and arrival
+    punctuality.
+    """
+    base = legs.where(
+        F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col("AirlineCode").isNotNull()
+        & completed() & F.col("CRSElapsedTime").isNotNull() & F.col("ActualElapsedTime").isNotNull()
+    )
+    return base.groupBy(
+        F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), F.col("AirlineCode").alias("carrier")
+    ).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.avg("CRSElapsedTime").alias("avg_scheduled_minutes"),
+        F.avg("ActualElapsedTime").alias("avg_actual_minutes"),
+        F.avg(F.col("CRSElapsedTime") - F.col("ActualElapsedTime")).alias("avg_padding_minutes"),
+        F.avg((F.col("ActualElapsedTime") > F.col("CRSElapsedTime")).cast("double")).alias("overrun_share"),
+    )
+
+
 def airport_connectivity(legs: DataFrame, active_since: dt.date = DEFAULT_ACTIVE_SINCE) -> DataFrame:
     """Distinct destinations and origins, departures and arrivals per airport since the cutoff.
 
@@ -342,6 +388,8 @@ route_delay_percentiles_job = _job(route_delay_percentiles)
 carrier_distinct_codes_approx_job = _job(carrier_distinct_codes_approx)
 airport_connectivity_job = _job(airport_connectivity)
 carrier_route_share_job = _job(carrier_route_share)
+delay_recovery_job = _job(delay_recovery)
+schedule_padding_job = _job(schedule_padding)
 
 
 # --- the same reports in DuckDB SQL -------------------------------------------
@@ -478,3 +526,24 @@ SELECT origin, dest, year, carrier, legs, legs / sum(legs) OVER (PARTITION BY or
   avg_arr_delay
 FROM c
 """
+
+DELAY_RECOVERY_SQL = f"""
+SELECT AirlineCode AS carrier, CAST(year(Date) AS INT) AS year, count(*) AS late_departures,
+  avg(DepDelay) AS avg_dep_delay, avg(ArrDelay) AS avg_arr_delay,
+  avg(DepDelay - ArrDelay) AS avg_recovered_minutes,
+  avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END) AS recovered_share
+FROM flight_legs
+WHERE AirlineCode IS NOT NULL AND Date IS NOT NULL AND {_COMPLETED} AND DepDelay >= 15
+GROUP BY 1, 2
+"""
+
+SCHEDULE_PADDING_SQL = f"""
+SELECT Origin AS origin, Dest AS dest, AirlineCode AS carrier, count(*) AS legs,
+  avg(CRSElapsedTime) AS avg_scheduled_minutes, avg(ActualElapsedTime) AS avg_actual_minutes,
+  avg(CRSElapsedTime - ActualElapsedTime) AS avg_padding_minutes,
+  avg(CASE WHEN ActualElapsedTime > CRSElapsedTime THEN 1.0 ELSE 0.0 END) AS overrun_share
+FROM flight_legs
+WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND AirlineCode IS NOT NULL AND {_COMPLETED}
+  AND CRSElapsedTime IS NOT NULL AND ActualElapsedTime IS NOT NULL
+GROUP BY 1, 2, 3
+"""

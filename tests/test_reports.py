@@ -24,6 +24,8 @@ CASES = [
     (reports.route_delay_median_job, reports.ROUTE_DELAY_MEDIAN_SQL),
     (reports.airport_connectivity_job, reports.AIRPORT_CONNECTIVITY_SQL),
     (reports.carrier_route_share_job, reports.CARRIER_ROUTE_SHARE_SQL),
+    (reports.delay_recovery_job, reports.DELAY_RECOVERY_SQL),
+    (reports.schedule_padding_job, reports.SCHEDULE_PADDING_SQL),
 ]
 
 
