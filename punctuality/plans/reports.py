@@ -332,6 +332,39 @@ def schedule_padding(legs: DataFrame) -> DataFrame:
     )
 
 
+def route_competition(legs: DataFrame) -> DataFrame:
+    """Carrier concentration per route and year, beside the route's punctuality.
+
+    Counts each carrier's completed legs on the route, then sums the squared
+    shares (the Herfindahl-Hirschman index: 1.0 for a single carrier, 1/n for
+    n equal carriers) and keeps the largest carrier's share. Two partially
+    combined aggregates: the second runs over at most one row per carrier of
+    a route and year, so a dominant route never collects its legs in one task.
+    """
+    base = legs.where(
+        F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col("Date").isNotNull()
+        & F.col("AirlineCode").isNotNull() & completed()
+    )
+    per_carrier = base.groupBy(
+        F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), year_of().alias("year"),
+        F.col("AirlineCode").alias("carrier"),
+    ).agg(F.count(F.lit(1)).alias("legs"), F.sum("ArrDelay").alias("delay_sum"))
+    per_route = per_carrier.groupBy("origin", "dest", "year").agg(
+        F.count(F.lit(1)).alias("carriers"),
+        F.sum("legs").alias("legs"),
+        F.sum(F.col("legs") * F.col("legs")).alias("_sq"),
+        F.max("legs").alias("_top"),
+        F.sum("delay_sum").alias("_delay"),
+    )
+    total = F.col("legs").cast("double")
+    return per_route.select(
+        "origin", "dest", "year", "carriers", F.col("legs").cast("long").alias("legs"),
+        (F.col("_sq") / (total * total)).alias("concentration"),
+        (F.col("_top") / total).alias("top_carrier_share"),
+        (F.col("_delay") / total).alias("avg_arr_delay"),
+    )
+
+
 def airport_connectivity(legs: DataFrame, active_since: dt.date = DEFAULT_ACTIVE_SINCE) -> DataFrame:
     """Distinct destinations and origins, departures and arrivals per airport since the cutoff.
 
@@ -390,6 +423,7 @@ airport_connectivity_job = _job(airport_connectivity)
 carrier_route_share_job = _job(carrier_route_share)
 delay_recovery_job = _job(delay_recovery)
 schedule_padding_job = _job(schedule_padding)
+route_competition_job = _job(route_competition)
 
 
 # --- the same reports in DuckDB SQL -------------------------------------------
@@ -547,3 +581,17 @@ WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND AirlineCode IS NOT NULL AND {_
   AND CRSElapsedTime IS NOT NULL AND ActualElapsedTime IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+ROUTE_COMPETITION_SQL = f"""
+WITH c AS (
+  SELECT Origin AS origin, Dest AS dest, CAST(year(Date) AS INT) AS year, AirlineCode AS carrier,
+    count(*) AS legs, sum(ArrDelay) AS delay_sum
+  FROM flight_legs
+  WHERE Origin IS NOT NULL AND Dest IS NOT NULL AND Date IS NOT NULL AND AirlineCode IS NOT NULL AND {_COMPLETED}
+  GROUP BY 1, 2, 3, 4
+)
+SELECT origin, dest, year, count(*) AS carriers, sum(legs) AS legs,
+  sum(legs * legs) / (CAST(sum(legs) AS DOUBLE) * sum(legs)) AS concentration,
+  max(legs) / CAST(sum(legs) AS DOUBLE) AS top_carrier_share, sum(delay_sum) / sum(legs) AS avg_arr_delay
+FROM c GROUP BY 1, 2, 3
+"""

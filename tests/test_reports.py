@@ -26,6 +26,7 @@ CASES = [
     (reports.carrier_route_share_job, reports.CARRIER_ROUTE_SHARE_SQL),
     (reports.delay_recovery_job, reports.DELAY_RECOVERY_SQL),
     (reports.schedule_padding_job, reports.SCHEDULE_PADDING_SQL),
+    (reports.route_competition_job, reports.ROUTE_COMPETITION_SQL),
 ]
 
 
@@ -75,3 +76,27 @@ def test_distinct_codes_close_to_exact(spark, sf):
         if r.exact < 100:
             assert r.flight_codes == r.exact
         assert abs(r.flight_codes - r.exact) <= 0.05 * r.exact
+
+
+def test_route_competition_on_hand_built_legs(spark):
+    """Concentration is 1 for one carrier and 1/n for n equal carriers; made-up legs."""
+    import datetime as dt
+
+    day = dt.date(2024, 5, 1)
+    rows = (
+        [(day, "AA", "JFK", "LAX", 10.0, 0.0, 0.0)] * 3
+        + [(day, "AA", "JFK", "SEA", 0.0, 0.0, 0.0)] * 2
+        + [(day, "DL", "JFK", "SEA", 20.0, 0.0, 0.0)] * 2
+        + [(day, "DL", "JFK", "SEA", 99.0, 1.0, 0.0)]  # cancelled: not counted
+        + [(day, None, "JFK", "SEA", 99.0, 0.0, 0.0)]  # no carrier: not counted
+    )
+    legs = spark.createDataFrame(
+        rows, "Date date, AirlineCode string, Origin string, Dest string, ArrDelay double, Cancelled double, "
+        "Diverted double",
+    )
+    got = {(r.origin, r.dest): r for r in reports.route_competition(legs).collect()}
+    assert (got["JFK", "LAX"].carriers, got["JFK", "LAX"].concentration) == (1, 1.0)
+    sea = got["JFK", "SEA"]
+    assert (sea.carriers, sea.legs, sea.concentration, sea.top_carrier_share, sea.avg_arr_delay) == (
+        2, 4, 0.5, 0.5, 10.0
+    )
