@@ -1,10 +1,10 @@
-"""Physical plans of the rankings: one pruned scan of the flight table, no Python."""
+"""Physical plans: one pruned scan of the flight table, no Python, partial aggregates before shuffles."""
 
 from __future__ import annotations
 
 import pytest
 
-from punctuality.plans import ranking
+from punctuality.plans import ranking, reports
 from tests.conftest import sf_dir
 
 
@@ -38,3 +38,28 @@ def test_route_list_join_is_broadcast(spark):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "WindowGroupLimit" in plan
+
+
+REPORT_JOBS = [
+    reports.route_summary_job,
+    reports.carrier_month_performance_job,
+    reports.route_delay_median_job,
+    reports.delay_recovery_job,
+    reports.schedule_padding_job,
+    reports.route_competition_job,
+]
+
+
+@pytest.mark.parametrize("job", REPORT_JOBS, ids=[j.__name__ for j in REPORT_JOBS])
+def test_reports_combine_before_every_shuffle(spark, job):
+    """Each shuffle of a report carries partial aggregates, never raw legs."""
+    df = job(spark, sf_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges, plan
+    for i in exchanges:
+        below = lines[i + 1]
+        assert "partial_" in below or "HashAggregate" in below or "ObjectHashAggregate" in below, plan
+    scans = [line for line in lines if "FileScan parquet" in line]
+    assert len(scans) == 1 and "SecurityDelay" not in scans[0], plan
