@@ -61,22 +61,38 @@ def write_route_files(
 ) -> None:
     """Write one file per route of ``routes`` from per-route ``rankings``.
 
-    Rankings hold at most k rows per route; they are clustered so each route
-    lands in one task (one file), ordered by rank within it, and written with
-    dynamic partition overwrite. Routes without rows are written one by one as
-    empty files; their number is bounded by the route list.
+    Every file's lines, the header included, come from one left join of the
+    route list with the rankings: the header as line 0 of every listed route,
+    then each ranking row at its rank. Rankings hold at most k rows per route,
+    so clustering by route puts each route in one task (one file), sorted by
+    line number, and all routes are written in one job with dynamic partition
+    overwrite. A route without rows
+    thus gets its header-only file in the same job. Without a header such a
+    route's file is empty, which a partitioned write cannot produce, so those
+    files are written one by one; their number is bounded by the route list.
     """
     routes = routes.select("origin", "dest").distinct()
-    file_rows = rankings.select(
-        "origin", "dest", "rank",
+    ranked = routes.join(rankings, ["origin", "dest"], "left")
+    row = F.struct(
+        F.col("rank").alias("line"),
         F.col("flight_code").alias(FILE_HEADER[0]),
         decimal_text("avg_delay").alias(FILE_HEADER[1]),
-        F.col("number_of_flights").cast("long").alias(FILE_HEADER[2]),
-    ).join(routes, ["origin", "dest"], "left_semi")
+        F.col("number_of_flights").cast("long").cast("string").alias(FILE_HEADER[2]),
+    )
+    head = F.struct(F.lit(0).alias("line"), *[F.lit(c).alias(c) for c in FILE_HEADER])
+    # A route's first ranking row, or the null row of a route without any,
+    # also carries the header line; routes without rows and header have none.
+    first = F.coalesce(F.col("rank") == 1, F.lit(True)) if header else F.lit(False)
+    entries = (
+        F.when(F.col("rank").isNull(), F.when(first, F.array(head)).otherwise(F.array()))
+        .when(first, F.array(head, row))
+        .otherwise(F.array(row))
+    )
+    lines = ranked.select("origin", "dest", F.explode(entries).alias("l")).select("origin", "dest", "l.*")
     (
         _writer(
-            file_rows.repartition("origin", "dest").sortWithinPartitions("origin", "dest", "rank").drop("rank"),
-            header,
+            lines.repartition("origin", "dest").sortWithinPartitions("origin", "dest", "line").drop("line"),
+            False,
             line_sep,
         )
         .mode("overwrite")
@@ -84,6 +100,8 @@ def write_route_files(
         .partitionBy("origin", "dest")
         .csv(out_dir)
     )
+    if header:
+        return
     empty = routes.join(rankings.select("origin", "dest").distinct(), ["origin", "dest"], "left_anti")
     spark = rankings.sparkSession
     none = spark.createDataFrame([], ", ".join(f"{c} string" for c in FILE_HEADER))

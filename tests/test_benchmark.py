@@ -78,3 +78,24 @@ def test_report_headerless_crlf(spark, scratch_dir):
     assert text.split("\r\n")[:-1] == _expected_lines(got.collect())
     benchmark.best_flights_report_headerless_job(spark, d, out, min_flights=10**9)
     assert _file_text(route_dir(out, origin, dest)) == ""
+
+
+def test_route_files_one_job_with_and_without_header(spark, scratch_dir):
+    from punctuality.sources.result_files import write_route_files
+
+    rankings = spark.createDataFrame(
+        [("AAA", "BBB", 2, "X2", 3.5, 12), ("AAA", "BBB", 1, "X1", -1.0, 10), ("CCC", "DDD", 1, "Y,1", 0.0, 11)],
+        "origin string, dest string, rank int, flight_code string, avg_delay double, number_of_flights long",
+    )
+    routes = spark.createDataFrame(
+        [("AAA", "BBB"), ("CCC", "DDD"), ("EEE", "FFF"), ("AAA", "BBB")], "origin string, dest string"
+    )
+    headed = os.path.join(scratch_dir, "headed")
+    write_route_files(rankings, routes, headed)
+    assert _file_text(route_dir(headed, "AAA", "BBB")) == "FlightCode,AverageDelay,FlightCount\nX1,-1.0,10\nX2,3.5,12\n"
+    assert _file_text(route_dir(headed, "CCC", "DDD")) == 'FlightCode,AverageDelay,FlightCount\n"Y,1",0.0,11\n'
+    assert _file_text(route_dir(headed, "EEE", "FFF")) == "FlightCode,AverageDelay,FlightCount\n"
+    bare = os.path.join(scratch_dir, "bare")
+    write_route_files(rankings, routes, bare, header=False, line_sep="\r\n")
+    assert _file_text(route_dir(bare, "AAA", "BBB")) == "X1,-1.0,10\r\nX2,3.5,12\r\n"
+    assert _file_text(route_dir(bare, "EEE", "FFF")) == ""
