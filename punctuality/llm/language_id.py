@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from punctuality.llm.arrow_text import text_of, text_slices
-from punctuality.llm.tables import TEXT, packed_with_text, read, text_column, unpacked
+from punctuality.llm.tables import TEXT, packed_with_text, read, text_column, unpacked, written
 
 UNDETERMINED = "und"
 UNITS = 8
@@ -161,17 +161,22 @@ class ByteLabeller:
 
 
 def training_sample(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language: int, bytes_per_doc: int) -> DataFrame:
-    """``text, lang`` of at most ``docs_per_language`` documents of each language, in the order of their texts' hashes.
+    """``lang, text`` of at most ``docs_per_language`` different texts of each language, in the order of their hashes.
 
-    Each gives one passage of its text from a place that the hash picks.
+    Each gives one passage from a place that the hash picks. Only the share of
+    hashes that surely holds enough texts is ranked, so a language with very
+    many documents sends no more of them than a small one.
     """
     text, lang = labelled[text_col].cast("string"), labelled[lang_col].cast("string")
-    rows = labelled.select(text.alias("text"), lang.alias("lang")).where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    order = F.xxhash64("text")
-    at = F.pmod(order, F.greatest(F.lit(1), F.length("text") - bytes_per_doc)).cast("int") + 1
-    rows = rows.select("lang", order.alias("order"), F.substring(F.col("text"), at, F.lit(bytes_per_doc)).alias("text"))
+    rows = labelled.select(text.alias("text"), lang.alias("lang"), F.xxhash64(text).alias("order"))
+    rows = rows.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    share = F.lit(4.0 * docs_per_language + 100) / F.approx_count_distinct("order")
+    shares = written(rows.groupBy("lang").agg(share.alias("share")), "language-shares")
+    place = F.shiftrightunsigned("order", 11).cast("double") * F.lit(2.0**-53)
+    at = F.pmod("order", F.greatest(F.lit(1), F.length("text") - bytes_per_doc)).cast("int") + 1
+    passages = rows.join(shares, "lang").where(place < F.col("share")).select("lang", "order", F.substring(F.col("text"), at, F.lit(bytes_per_doc)).alias("text"))
     best = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    return rows.withColumn("rank", best).where(F.col("rank") <= docs_per_language).select("lang", "text")
+    return passages.distinct().withColumn("rank", best).where(F.col("rank") <= docs_per_language).select("lang", "text")
 
 
 def train_labeller(
