@@ -15,10 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.llm.bloom import asked, bloom_filter, blocks_for
 from punctuality.llm.tables import ascii_lower, read, written
 
 FIRST_DIGIT = 64
-DIGIT_GROWTH = 16
+DIGIT_GROWTH = 64
 
 
 def exact_duplicates(
@@ -45,8 +46,12 @@ def exact_duplicates(
         head = F.substring("text", 1, end)
         shared = active.groupBy(head.alias("head")).agg(F.count(F.lit(1)).alias("size"), F.max("id").alias("keep"))
         shared = written(shared.where(F.col("size") > 1), "radix-groups")
+        # A filter of the shared heads settles nearly all other documents where they are.
+        blocks = blocks_for(shared.count())
+        known = asked(active.withColumn("head", head), "head", bloom_filter(shared, "head", blocks), blocks)
+        settled.append(known.where(~F.col("_listed")).select("id", "sha", F.lit(1).cast("long").alias("size"), F.col("id").alias("keep")))
         # The text travels as head and tail: the key is a part of it, not a copy.
-        split = active.select("id", "sha", head.alias("head"), F.substring("text", end + 1, 2**31 - 1).alias("tail"))
+        split = known.where("_listed").select("id", "sha", "head", F.substring("text", end + 1, 2**31 - 1).alias("tail"))
         goes_on = F.col("size").isNotNull() & (F.length("head") == end)
         passed = written(
             split.join(shared, "head", "left").select(

@@ -13,16 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.llm.bloom import asked, bloom_filter, blocks_for
 from punctuality.llm.tables import ascii_lower, packed, read, unpacked, written
 
 ALLOW, BLOCK = "allow", "block"
 DEFAULT_RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 
-BITS_PER_KEY = 12
-BLOCK_WORDS = 4
-# A filter of this many blocks takes 10 MB; a larger one is joined, not broadcast.
-BROADCAST_BLOCKS = 200_000
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """A URL's host (after the first ``://``, A-Z lower-cased) and its path without query and fragment; empty if there are none."""
@@ -30,20 +26,6 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return tuple(F.coalesce(x, F.lit("")) for x in (ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)))
 
 
-def _bits(key: Column) -> list[Column]:
-    """The bits that a key sets in each word of its block: two of 64."""
-    h = F.xxhash64(key, F.lit("bits"))
-    bit = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(2 * BLOCK_WORDS)]
-    return [bit[2 * i].bitwiseOR(bit[2 * i + 1]) for i in range(BLOCK_WORDS)]
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """Blocked Bloom filter of the column ``rule``: ``block, w0..w3`` for every block in use."""
-    words = [b.alias(f"w{i}") for i, b in enumerate(_bits(F.col("rule")))]
-    placed = keys.select(F.pmod(F.xxhash64("rule"), F.lit(blocks)).alias("block"), *words)
-    return placed.groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(BLOCK_WORDS)])
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = ALLOW) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -57,8 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     listed = written(listed, "url-rules")
     sizes = listed.select((F.length("rule") - F.locate("/", "rule") + 1).alias("n")).where(F.locate("/", "rule") > 0).distinct()
     prefix_lengths = sorted(r.n for r in sizes.collect())  # at most as many as a path has characters
-    blocks = max(1, listed.count() * BITS_PER_KEY // (64 * BLOCK_WORDS) + 1)
-    bloom = bloom_filter(listed, blocks)
+    blocks = blocks_for(listed.count())
 
     host, path = host_and_path(F.col("_url"))
     located = packed(pages, pages[url_col].cast("string").alias("_url")).select("_row", host.alias("_host"), path.alias("_path"))
@@ -70,11 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         "_host", "_path", "domain", F.explode("lengths").alias("n")
     )
     keys = keys.select("_host", "_path", F.concat("domain", F.substring(F.col("_path"), F.lit(1), F.col("n"))).alias("key"))
-    keys = keys.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
-    passes = F.lit(True)
-    for i, bits in enumerate(_bits(F.col("key"))):
-        passes &= F.col(f"w{i}").bitwiseAND(bits) == bits
-    possible = keys.join(F.broadcast(bloom) if blocks <= BROADCAST_BLOCKS else bloom, "block").where(passes)
+    possible = asked(keys, "key", bloom_filter(listed, "rule", blocks), blocks).where("_listed")
     fitting = possible.join(listed, possible["key"] == listed["rule"])
     best = fitting.groupBy("_host", "_path").agg(F.max(F.struct(F.length("rule").alias("n"), "rule", "verdict")).alias("best"))
     return unpacked(
