@@ -88,6 +88,8 @@ def reply_conversations(
     text = messages[text_col].cast("string")
     lines, levels = quote_levels(text)
     rows = packed(messages, messages[scope_col].alias("scope"), messages[id_col].alias("id"), messages[sent_col].alias("sent"), lines.alias("lines"), levels.alias("levels"))
+    # Written once, for else the lines would be parsed again for every use of one.
+    rows = written(rows, "quote-levels")
     parsed = rows.select("scope", "id", "sent", passages(F.col("lines"), F.col("levels")).alias("passages"))
     links = written(reply_links(parsed.where(F.col("id").isNotNull())), "reply-links")
     placed = conversation_roots(links).join(links, ["scope", "id"])
