@@ -21,27 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctuality.llm.arrow_text import text_of, text_slices
+from punctuality.llm.rolling_hash import range_hashes
 from punctuality.llm.tables import ROW, packed_with_text, read, text_column, unpacked, written
 
 WINDOW_WORDS = 10
 # Windows in one broadcast set, about 200 bytes each.
 SET_SIZE = 200_000
 
-# Odd multipliers of the rolling hashes over bytes and over words.
-_BYTE_STEP = 0x9E3779B97F4A7C15
+# Odd multiplier of the rolling hash over words.
 _WORD_STEP = 0xC2B2AE3D27D4EB4F
-_MASK = (1 << 64) - 1
 
 _WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def _powers(step: int, n: int) -> np.ndarray:
-    out = np.full(n, step, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words in ``data``, and how many words stand before each offset."""
     inside = np.concatenate(([False], _WORD_BYTE[data], [False]))
@@ -54,17 +47,6 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each word of lower-cased ``data``."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers = _powers(_BYTE_STEP, len(data) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])))
-    back = _powers(pow(_BYTE_STEP, -1, 1 << 64), len(data) + 1)
-    mixed = (sums[ends] - sums[starts]) * back[starts]
-    return mixed ^ (mixed >> np.uint64(29))
-
-
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """One hash for each run of ``n`` neighbouring words."""
     if len(words) < n:
@@ -86,7 +68,7 @@ class WindowSet:
         for window in windows:
             data = np.frombuffer(window, np.uint8)
             starts, ends, _ = words_of(data, np.array([0, len(data)]))
-            lengths.setdefault(len(starts), []).append(int(window_hashes(word_hashes(data, starts, ends), len(starts))[0]))
+            lengths.setdefault(len(starts), []).append(int(window_hashes(range_hashes(data, starts, ends), len(starts))[0]))
         for n, hashes in lengths.items():
             known = np.unique(np.array(hashes, np.uint64))
             seen = np.zeros(1 << 22, bool)
@@ -144,7 +126,7 @@ def _scan(docs: DataFrame, inside: str | None, windows: WindowSet) -> DataFrame:
                 data = _LOWER[data]
                 starts, ends, before = words_of(data, offsets)
                 n_words[first:end] = np.diff(before)
-                words = word_hashes(data, starts, ends)
+                words = range_hashes(data, starts, ends)
                 hits: dict[int, tuple[set[tuple[int, int]], set[str]]] = {}
                 for n, found in known.candidates(words):
                     rows = np.searchsorted(before, found, side="right") - 1
