@@ -36,8 +36,9 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 40
 # Stretches of one anchor that a shard may hold, and bytes that are sorted at once.
 SHARD_STRETCHES = 2048
-SHARD_BYTES = 1 << 19
-BLOCK_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
+# Bytes that are hashed at once, few enough for the processor's cache.
+BLOCK_BYTES = 1 << 16
 # Never part of UTF-8, so no match crosses it.
 SEPARATOR = 0xFF
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 BYTE_STEP = 0x9E3779B97F4A7C15
@@ -10,8 +12,13 @@ OTHER_STEP = 0xD6E8FEB86659FD93
 
 def powers(step: int, n: int) -> np.ndarray:
     """``step`` to the powers 0 to ``n - 1``, modulo 2**64."""
-    out = np.full(n, step, np.uint64)
-    out[:1] = 1
+    return _power_table(step, max(n - 1, 0).bit_length())[:n]
+
+
+@lru_cache(8)
+def _power_table(step: int, size_bits: int) -> np.ndarray:
+    out = np.full(1 << size_bits, step, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
