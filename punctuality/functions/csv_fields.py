@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field after its leading comma: a quoted string or an unquoted run.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a quoted string or an unquoted run. The
+# possessive ``*+`` keeps no way back, so a field of any length needs no stack.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def raw_fields(line: Column) -> Column:

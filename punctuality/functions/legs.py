@@ -52,8 +52,8 @@ def completed() -> Column:
 
 
 def on_route(origin: str, dest: str) -> Column:
-    """Exact, case-sensitive, one-direction route test; null airports give false."""
-    return F.coalesce((F.col("Origin") == F.lit(origin)) & (F.col("Dest") == F.lit(dest)), F.lit(False))
+    """Exact, case-sensitive, one-direction route test that reaches the scan; null airports may give null."""
+    return (F.col("Origin") == F.lit(origin)) & (F.col("Dest") == F.lit(dest))
 
 
 def on_route_either_way(origin: str, dest: str) -> Column:
@@ -77,7 +77,7 @@ def month_of(col: str = "Date") -> Column:
 
 
 def clock_hour(col: str = "CRSDepTime") -> Column:
-    """Hour of a local hhmm clock text; 2400 is hour 0; null if not numeric."""
+    """Hour of a local hhmm clock text; 2400 is hour 0; null if not numeric or past the day."""
     value = F.expr(f"try_cast(trim({col}) AS INT)")
     hour = F.floor(value / F.lit(100)).cast("int")
-    return F.when(F.col(col).rlike(r"^\s*[0-9]+\s*$"), hour % F.lit(24))
+    return F.when(F.col(col).rlike(r"^\s*[0-9]+\s*$") & ((hour < F.lit(24)) | (value == F.lit(2400))), hour % F.lit(24))

@@ -10,7 +10,7 @@ few steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.operators.joins import BROADCAST_ROW_LIMIT, has_at_most
@@ -71,11 +71,11 @@ def weighted_pagerank(
     1. Iterates until the largest change of a score is below ``tolerance``.
     Returns ``node, score``.
 
-    Each step joins the scores to the out-links once and explodes every
-    joined row into its contribution to the link's target, a zero row that
-    keeps the node itself, and (for sinks) a row under the null key carrying
-    the sink's score; one ``groupBy(node)`` then yields every node's inflow
-    and the total sink mass.
+    What sinks give back is the same for every node, so it only scales the
+    scores: the steps leave it out, and the result is divided by its sum. Each
+    step joins the scores to the out-links once and explodes every joined row
+    into its contribution to the link's target and a zero row that keeps the
+    node itself.
     """
     links = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -89,41 +89,23 @@ def weighted_pagerank(
     # broadcast, so a step shuffles only its aggregate.
     if has_at_most(share, BROADCAST_ROW_LIMIT):
         share = F.broadcast(share)
-    everyone = Window.partitionBy()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("previous"))
-    null_node = F.lit(None).cast("string")
     for i in range(1, max_iterations + 1):
         joined = ranks.join(share, ranks["node"] == share["src"], "left")
         parts = F.array(
             F.struct(F.col("node").alias("k"), F.lit(0.0).alias("v"), F.col("score").alias("prev")),
             F.struct(F.col("dst").alias("k"), (F.col("score") * F.col("p")).alias("v"), F.lit(None).cast("double").alias("prev")),
-            F.struct(
-                null_node.alias("k"),
-                F.when(F.col("src").isNull(), F.col("score")).otherwise(F.lit(0.0)).alias("v"),
-                F.lit(None).cast("double").alias("prev"),
-            ),
         )
-        totals = (
+        ranks = (
             joined.select(F.explode(parts).alias("e"))
+            .where(F.col("e.k").isNotNull())
             .groupBy(F.col("e.k").alias("node"))
-            .agg(F.sum("e.v").alias("inflow"), F.max("e.prev").alias("previous"))
-        )
-        sink_mass = F.max(F.when(F.col("node").isNull(), F.col("inflow"))).over(everyone)
-        ranks = (
-            totals.withColumn("_sink", sink_mass)
-            .where(F.col("node").isNotNull())
-            .select(
-                "node",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.col("inflow") + F.coalesce("_sink", F.lit(0.0)) / F.lit(n))
-                ).alias("score"),
-                "previous",
-            )
+            .agg((F.lit(1.0 / n) + F.lit(damping) * F.sum("e.v")).alias("score"), F.max("e.prev").alias("previous"))
         )
         if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
             ranks = ranks.checkpoint()
             change = ranks.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
             if change is not None and change < tolerance:
                 break
-    return ranks.select("node", "score")
+    total = ranks.agg(F.sum("score")).first()[0]
+    return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))

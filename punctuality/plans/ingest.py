@@ -12,8 +12,10 @@ table read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.schema import (
@@ -27,7 +29,6 @@ from punctuality.schema import (
 from punctuality.sources.archives import archive_export_lines, read_archives
 from punctuality.sources.export_lines import (
     bad_reason,
-    check_required_columns,
     file_headers,
     flight_rows,
     parse_exports,
@@ -39,15 +40,20 @@ from punctuality.sources.flight_table import (
     write_partitioned_flight_table,
 )
 from punctuality.sources.locations import run_dir
-from punctuality.sources.tables import read_flight_legs, read_flight_table
+from punctuality.sources.tables import conform_flights, read_flight_legs, read_flight_table
 
 
-def ingest_flights(spark: SparkSession, lines: DataFrame, table_path: str, legacy: bool = False) -> DataFrame:
-    """Parse export lines into the flight table at ``table_path``; return it read back."""
-    headers = file_headers(lines).persist()
+def ingest_flights(
+    spark: SparkSession, lines: DataFrame, table_path: str, legacy: bool = False, header_lines: DataFrame | None = None
+) -> DataFrame:
+    """Parse export lines into the flight table at ``table_path``; return it read back.
+
+    ``header_lines`` are the files' first lines, where those can be read
+    without the rest. A canonical column that no file has is null.
+    """
+    headers = file_headers(lines if header_lines is None else header_lines).persist()
     try:
-        files = check_required_columns(headers)
-        rows = flight_rows(parse_exports(lines, headers, files), legacy=legacy, strict=True)
+        rows = flight_rows(parse_exports(lines, headers, headers.count()), legacy=legacy, strict=True)
         rows.write.mode("overwrite").parquet(table_path)
     finally:
         headers.unpersist()
@@ -60,15 +66,13 @@ def ingest_with_quarantine(
 ) -> DataFrame:
     """Load good lines into the flight table and bad lines, with a reason, into a quarantine table.
 
-    A line is bad when its field count differs from its header's or a value
-    cannot be parsed to its column's type. The parsed lines are persisted so
-    both outputs come from one parse. Returns the bad lines.
+    A line is bad when its file has no header, its field count differs from
+    the header's or a value cannot be parsed to its column's type. The lines
+    are parsed once for each table rather than kept. Returns the bad lines.
     """
     headers = file_headers(lines).persist()
-    files = check_required_columns(headers)
-    parsed = parse_exports(lines, headers, files).persist()
-    headers.unpersist()
     try:
+        parsed = parse_exports(lines, headers, headers.count())
         flight_rows(parsed.where(~F.col("bad")), strict=False).write.mode("overwrite").parquet(table_path)
         (
             parsed.where(F.col("bad"))
@@ -77,7 +81,7 @@ def ingest_with_quarantine(
             .parquet(quarantine_path)
         )
     finally:
-        parsed.unpersist()
+        headers.unpersist()
     return spark.read.parquet(quarantine_path).select("file_name", "line_no", "line")
 
 
@@ -93,106 +97,86 @@ def ingest_flights_legacy_columns_job(
     return ingest_flights(spark, lines, table_path or run_dir(spark, "flight_table_legacy"), legacy=True)
 
 
-# Partition column naming the delivery (export file or archive) of each row.
-SOURCE_FILE_COLUMN = "source_file"
-SOURCE_ARCHIVE_COLUMN = "source_archive"
-# Folder inside an incrementally loaded table that logs every load.
-LOAD_LOG = "_loads"
-
-
-def _write_by_source(rows: DataFrame, table_path: str, source_col: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(source_col)
-        .parquet(table_path)
-    )
+# Folders inside an incrementally loaded table: the rows of every load, and the log of loads.
+LOADED_ROWS = "rows"
+LOAD_LOG = "loads"
 
 
-def load_export_files(lines: DataFrame, table_path: str) -> None:
-    """Load whole export files into ``table_path``, one partition per source file.
+def _load(lines: DataFrame, headers: DataFrame, source: Column, sources: DataFrame, table_path: str, kind: str) -> None:
+    """Write the rows of one delivery, then log its ``sources``.
 
-    Dynamic partition overwrite replaces the partitions of the files present
-    and nothing else: loading a file again (a rerun, a replayed batch or a new
-    delivery under the same name) replaces its rows instead of adding to them.
+    Each load has a folder of its own, and the newest logged load of a source
+    is the one that counts. So a stopped load leaves nothing that is read, a
+    rerun or a new delivery replaces a source's rows, also by none at all, and
+    readers never see half a load. Rows of earlier loads stay on disk.
     """
-    headers = file_headers(lines).persist()
+    load_id = f"load-{uuid.uuid4().hex}"
+    headers = headers.persist()
     try:
-        files = check_required_columns(headers)
-        if not files:
-            return
-        rows = flight_rows(parse_exports(lines, headers, files), strict=True, keep=["file_name"])
-        _write_by_source(rows.withColumnRenamed("file_name", SOURCE_FILE_COLUMN), table_path, SOURCE_FILE_COLUMN)
+        rows = flight_rows(parse_exports(lines, headers, headers.count()), strict=True, keep=["file_name"])
+        rows.withColumn("source", source).drop("file_name").write.parquet(f"{table_path}/{LOADED_ROWS}/load_id={load_id}")
     finally:
         headers.unpersist()
+    (
+        sources.toDF("name")
+        .distinct()
+        .select("name", F.lit(kind).alias("kind"), F.lit(load_id).alias("load_id"), F.current_timestamp().alias("loaded_at"))
+        .write.mode("append")
+        .parquet(f"{table_path}/{LOAD_LOG}")
+    )
+
+
+def load_export_files(lines: DataFrame, table_path: str) -> None:
+    """Load whole export files into the table at ``table_path``; a file that was there before is replaced."""
+    _load(lines, file_headers(lines), F.col("file_name"), lines.select("file_name"), table_path, "export_file")
 
 
 def load_archives(archives: DataFrame, table_path: str) -> None:
-    """Load delivered archives into ``table_path``, one partition per archive name.
+    """Load delivered archives into the table at ``table_path``; an archive that was there before is replaced.
 
     Member lines are named ``<archive>/<member>``, so the archive of every row
-    is the part of its file name before the first slash. A later delivery of
-    an archive replaces every row of its earlier delivery.
+    is the part of its file name before the first slash.
     """
-    lines = archive_export_lines(archives)
-    headers = file_headers(lines).persist()
-    try:
-        files = check_required_columns(headers)
-        if not files:
-            return
-        rows = flight_rows(parse_exports(lines, headers, files), strict=True, keep=["file_name"])
-        rows = rows.withColumn(SOURCE_ARCHIVE_COLUMN, F.substring_index("file_name", "/", 1)).drop("file_name")
-        _write_by_source(rows, table_path, SOURCE_ARCHIVE_COLUMN)
-    finally:
-        headers.unpersist()
+    headers = file_headers(archive_export_lines(archives, most=1))
+    archive = F.substring_index("file_name", "/", 1)
+    _load(archive_export_lines(archives), headers, archive, archives.select("archive_name"), table_path, "archive")
 
 
-def _log_load(spark: SparkSession, table_path: str, names: DataFrame, kind: str) -> None:
-    (
-        names.select(F.col(names.columns[0]).alias("name"))
-        .distinct()
-        .withColumn("kind", F.lit(kind))
-        .withColumn("loaded_at", F.current_timestamp())
-        .write.mode("append")
-        .parquet(f"{table_path}/{LOAD_LOG}")
-    )
+def loaded_sources(spark: SparkSession, table_path: str) -> DataFrame:
+    """The load log: one row per source file or archive and load."""
+    return spark.read.parquet(f"{table_path}/{LOAD_LOG}")
 
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The incrementally loaded flight table with its 31 columns; empty before the first load."""
     try:
-        return read_flight_table(spark, table_path)
-    except AnalysisException:
+        log = loaded_sources(spark, table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], FLIGHT_SCHEMA)
-
-
-def loaded_sources(spark: SparkSession, table_path: str) -> DataFrame:
-    """The load log: one row per source file or archive and load."""
-    return spark.read.parquet(f"{table_path}/{LOAD_LOG}")
+    newest = log.groupBy(F.col("name").alias("source")).agg(F.max_by("load_id", "loaded_at").alias("load_id"))
+    rows = spark.read.parquet(f"{table_path}/{LOADED_ROWS}")
+    return conform_flights(rows.join(newest, ["source", "load_id"], "left_semi"))
 
 
 def ingest_flights_incremental(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Add a delivery of export files to the flight table at ``table_path``; return the table.
-
-    Safe to rerun after a stop: the data write replaces exactly the
-    partitions of the delivered files, and the load is logged only after it.
-    """
+    """Add a delivery of export files to the flight table at ``table_path``; return the table."""
     load_export_files(lines, table_path)
-    _log_load(spark, table_path, lines.select("file_name"), "export_file")
     return read_loaded_table(spark, table_path)
 
 
 def ingest_archives_incremental(spark: SparkSession, archives: DataFrame, table_path: str) -> DataFrame:
     """Add a delivery of archives to the flight table at ``table_path``; return the table."""
     load_archives(archives, table_path)
-    _log_load(spark, table_path, archives.select("archive_name"), "archive")
     return read_loaded_table(spark, table_path)
 
 
 def ingest_archives_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Read the delivered ZIP archives in parallel and load their CSV members into the flight table."""
-    lines = archive_export_lines(read_archives(spark, tables_dir))
-    return ingest_flights(spark, lines, table_path or run_dir(spark, "flight_table_from_archives"))
+    archives = read_archives(spark, tables_dir)
+    path = table_path or run_dir(spark, "flight_table_from_archives")
+    return ingest_flights(spark, archive_export_lines(archives), path, header_lines=archive_export_lines(archives, most=1))
 
 
 def ingest_with_quarantine_job(

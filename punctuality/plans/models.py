@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.functions.legs import LATE_MINUTES, clock_hour, completed, flight_code
@@ -22,7 +22,8 @@ from punctuality.sources.tables import read_flight_legs
 # --- late-arrival risk -------------------------------------------------------------
 
 CATEGORICAL = ["carrier", "route", "hour", "month", "weekday"]
-HELD_OUT_FRACTION = 0.2
+# One leg in so many is kept from the fit.
+HELD_OUT_ONE_IN = 5
 SPLIT_SEED = 20250101
 
 
@@ -50,44 +51,48 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="late", regParam=reg_param, maxIter=max_iter),
+            LogisticRegression(featuresCol="features", labelCol="late", weightCol="legs", regParam=reg_param, maxIter=max_iter),
         ]
     )
 
 
 def train_delay_risk(legs: DataFrame) -> tuple[PipelineModel, DataFrame, float]:
-    """Fit on a random 80% of completed legs; score the held-out 20%.
+    """Fit on four fifths of the completed legs and measure on the rest.
 
-    Returns the model, the scored held-out legs and their area under the ROC curve.
+    Legs with the same features and outcome count as one row with a weight, so
+    the optimizer's passes read the distinct combinations, not the legs.
+    Returns the model, all legs with ``held_out``, and the area under the ROC
+    curve over the held-out ones.
     """
     data = risk_features(legs)
-    train, held_out = data.randomSplit([1 - HELD_OUT_FRACTION, HELD_OUT_FRACTION], seed=SPLIT_SEED)
-    model = risk_pipeline().fit(train)
-    scored = model.transform(held_out)
-    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)
-    return model, scored, auc
+    data = data.withColumn("held_out", F.pmod(F.xxhash64(*data.columns, F.lit(SPLIT_SEED)), F.lit(HELD_OUT_ONE_IN)) == 0)
+    counts = data.groupBy(*CATEGORICAL, "late", "held_out").agg(F.count(F.lit(1)).cast("double").alias("legs")).persist()
+    try:
+        model = risk_pipeline().fit(counts.where(~F.col("held_out")))
+        scored = model.transform(counts.where("held_out"))
+        auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction", weightCol="legs").evaluate(scored)
+    finally:
+        counts.unpersist()
+    return model, data, auc
 
 
 def delay_risk_model(legs: DataFrame) -> DataFrame:
-    """Held-out legs with their predicted chance of arriving 15 or more minutes late.
+    """Completed legs with their predicted chance of arriving 15 or more minutes late.
 
     Columns: flight_code, origin, dest, flight_date, late (observed, 0/1),
-    late_probability, and held_out_auc (the model's ranking quality on legs
-    it did not see).
+    late_probability, held_out (the model did not see the leg), and
+    held_out_auc (the model's ranking quality on those).
     """
-    _, scored, auc = train_delay_risk(legs)
+    model, data, auc = train_delay_risk(legs)
     prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    return model.transform(data).select(
         "flight_code", "origin", "dest", "flight_date", "late",
-        prob.alias("late_probability"), F.lit(auc).alias("held_out_auc"),
+        prob.alias("late_probability"), "held_out", F.lit(auc).alias("held_out_auc"),
     )
 
 
 # --- next month's mean delay per route ---------------------------------------------
 
-TREND_MONTHS = 12
-
-
 def monthly_route_delays(legs: DataFrame) -> DataFrame:
     """Mean arrival delay of completed legs per route and calendar month."""
     return (
@@ -103,32 +108,24 @@ def monthly_route_delays(legs: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delay_forecast(legs: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Forecast of next month's mean arrival delay per route.
+def arrival_delay_forecast(legs: DataFrame) -> DataFrame:
+    """Mean arrival delay to expect per route in the month after the table's last.
 
-    Takes each route's last ``months`` calendar months that have completed
-    legs, fits the least-squares line of monthly mean delay against month,
-    and evaluates it one month after the route's last month. A route with a
-    single month forecasts that month's mean.
+    Fits the least-squares line of monthly mean delay against month over all
+    months in which the route has completed legs. A route with a single month
+    forecasts that month's mean.
     """
-    monthly = monthly_route_delays(legs)
-    route = Window.partitionBy("origin", "dest")
-    recent = monthly.select(
-        "*",
-        F.row_number().over(route.orderBy(F.col("month_index").desc())).alias("_age"),
-        F.max("month_index").over(route).alias("_last"),
-    ).where(F.col("_age") <= F.lit(months))
-    # Months counted back from the route's last month (0, -1, ...), which
-    # keeps the sums small and the fit numerically exact.
-    x = (F.col("month_index") - F.col("_last")).cast("double")
+    last = legs.agg(F.max(F.year("Date") * F.lit(12) + F.month("Date") - F.lit(1))).first()[0]
+    target = F.lit((last or 0) + 1)
+    # Months counted back from the forecast month keep the sums small and the fit exact.
+    x = (F.col("month_index") - target).cast("double")
     y = F.col("avg_arr_delay")
-    sums = recent.groupBy("origin", "dest").agg(
+    sums = monthly_route_delays(legs).groupBy("origin", "dest").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"),
         F.sum(x * y).alias("sxy"),
-        F.max("_last").alias("last_index"),
         F.max_by(y, x).alias("last_avg_delay"),
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
@@ -136,13 +133,12 @@ def arrival_delay_forecast(legs: DataFrame, months: int = TREND_MONTHS) -> DataF
         F.lit(0.0)
     )
     intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    target = F.col("last_index") + F.lit(1)
     return sums.select(
         "origin",
         "dest",
         (F.floor(target / F.lit(12))).cast("int").alias("forecast_year"),
         (target % F.lit(12) + F.lit(1)).cast("int").alias("forecast_month"),
-        (intercept + slope * F.lit(1.0)).alias("forecast_avg_delay"),
+        intercept.alias("forecast_avg_delay"),
         slope.alias("monthly_trend"),
         F.col("n").cast("int").alias("months_used"),
         "last_avg_delay",

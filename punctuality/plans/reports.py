@@ -247,8 +247,8 @@ def route_delay_percentiles(legs: DataFrame, accuracy: int = PERCENTILE_ACCURACY
     )
 
 
-# log2 of the number of buckets of the distinct-count sketch (4096: ~1.6% error).
-DISTINCT_SKETCH_LG_K = 12
+# log2 of the number of buckets of the distinct-count sketch (65536: ~0.4% error).
+DISTINCT_SKETCH_LG_K = 16
 
 
 def carrier_distinct_codes_approx(legs: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:

@@ -31,7 +31,6 @@ from punctuality.sources.archives import archive_lines, read_archives
 from punctuality.sources.export_lines import (
     file_headers,
     flight_rows,
-    header_summary,
     parse_exports,
     position_column,
     read_export_lines,
@@ -69,7 +68,7 @@ def union_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = read_export_lines(spark, tables_dir)
     headers = file_headers(lines).drop("header_names")
-    data = join_small(lines.where(F.col("line_no") > 1), headers, "file_name")
+    data = join_small(lines.where(F.col("line_no") > 1), headers, "file_name", "left")
     values = data.withColumn("_fields", fields(F.col("line")))
     return values.select(
         "file_name",
@@ -85,14 +84,14 @@ def csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files read by their own headers into typed canonical columns, with their origin."""
     lines = read_export_lines(spark, tables_dir)
     headers = file_headers(lines)
-    return flight_rows(parse_exports(lines, headers, header_summary(headers)[0]), keep=["file_name", "line_no"])
+    return flight_rows(parse_exports(lines, headers, headers.count()), keep=["file_name", "line_no"])
 
 
 def canonical_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines projected to the fixed 31-column flight table, unwritten."""
     lines = read_export_lines(spark, tables_dir)
     headers = file_headers(lines)
-    return flight_rows(parse_exports(lines, headers, header_summary(headers)[0]))
+    return flight_rows(parse_exports(lines, headers, headers.count()))
 
 
 def zip_archive_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +122,8 @@ def on_or_after_cutoff_job(
 def route_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leg with its flight code and whether it flies the route; null airports give false."""
     legs, origin, dest = _route_legs(spark, tables_dir)
-    return legs.select(flight_code().alias("flight_code"), "Date", "Origin", "Dest", on_route(origin, dest).alias("on_route"))
+    flies = F.coalesce(on_route(origin, dest), F.lit(False))
+    return legs.select(flight_code().alias("flight_code"), "Date", "Origin", "Dest", flies.alias("on_route"))
 
 
 def route_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,18 +43,32 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of export files whose headers are broadcast to the lines.
-HEADER_BROADCAST_LIMIT = 2_000_000
-
-
-class MissingColumnError(ValueError):
-    """A canonical column appears in no export file."""
+# Largest number of export files whose headers are broadcast to the lines, about 100 MB.
+HEADER_BROADCAST_LIMIT = 300_000
 
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CSV_LINES).select("file_name", "line_no", "line")
 
 
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Export lines of the CSV files at ``path``, a folder or a pattern.
+
+    Large files are read in splits by several tasks, so only the header is
+    known by its number, 1. The other numbers are unique and grow within a
+    split, but have gaps.
+    """
+    text = spark.read.text(path).select(
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    first = text.where(F.col("_split") == 0).groupBy("file_name").agg(F.min("_at").alias("_first"))
+    number = F.when(F.col("_at") == F.col("_first"), F.lit(1)).otherwise(F.col("_at") + F.lit(2)).cast("long")
+    return join_small(text, first, "file_name", "left", HEADER_BROADCAST_LIMIT).select("file_name", number.alias("line_no"), "line")
+
+
 def position_column(raw: str) -> str:
     """Name of the header-table column holding the 1-based position of ``raw`` (0 if absent)."""
     return f"_pos_{raw}"
@@ -72,40 +86,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_summary(headers: DataFrame) -> tuple[int, set[str]]:
-    """Number of files and the set of header names, in one small job.
-
-    Collects one array of names per distinct header layout, a bounded set.
-    """
-    row = headers.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.collect_set("header_names").alias("layouts"),
-    ).first()
-    names = {n for layout in (row["layouts"] or []) for n in layout if n is not None}
-    return int(row["files"]), names
-
-
-def check_required_columns(headers: DataFrame, required: Sequence[str] = RAW_COLUMN_NAMES) -> int:
-    """Fail when a canonical column is in no file's header, naming the column.
-
-    Returns the number of files (0 when there are none, which is not an error).
-    """
-    files, present = header_summary(headers)
-    if files == 0:
-        return 0
-    missing = [raw for raw in required if raw not in present]
-    if missing:
-        raise MissingColumnError(f"column(s) missing from every export file: {', '.join(missing)}")
-    return files
-
-
 def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int | None = None) -> DataFrame:
     """Data lines with typed canonical columns and their problems.
 
     Output columns: ``file_name, line_no, line``, the 31 canonical columns,
-    ``raw_fields`` (field count), ``bad_width`` (field count differs from the
-    header's), ``bad_columns`` (comma-separated names of canonical columns
-    whose text cannot be parsed, empty if none) and ``bad`` (either problem).
+    ``raw_fields`` (field count), ``no_header`` (the lines hold no header of
+    that file), ``bad_width`` (field count differs from the header's), ``bad_columns`` (comma-separated names of canonical columns
+    whose text cannot be parsed, empty if none) and ``bad`` (any problem).
     ``files``, when known, is the number of header rows; it decides the
     broadcast without another pass over the headers.
 
@@ -117,9 +104,9 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int
     positions = headers.drop("header_names")
     data = spread(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"))
     if files is not None and files <= HEADER_BROADCAST_LIMIT:
-        joined = data.join(F.broadcast(positions), "file_name", "inner")
+        joined = data.join(F.broadcast(positions), "file_name", "left")
     else:
-        joined = join_small(data, positions, "file_name", "inner", HEADER_BROADCAST_LIMIT)
+        joined = join_small(data, positions, "file_name", "left", HEADER_BROADCAST_LIMIT)
     values = joined.withColumn("_fields", fields(F.col("line")))
 
     typed: list[Column] = []
@@ -140,16 +127,18 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int
         "line",
         *typed,
         width.alias("raw_fields"),
-        (width != F.col("header_width")).alias("bad_width"),
+        F.col("header_width").isNull().alias("no_header"),
+        F.coalesce(width != F.col("header_width"), F.lit(False)).alias("bad_width"),
         bad_columns.alias("bad_columns"),
-    ).withColumn("bad", F.col("bad_width") | (F.col("bad_columns") != F.lit("")))
+    ).withColumn("bad", F.col("no_header") | F.col("bad_width") | (F.col("bad_columns") != F.lit("")))
 
 
 def bad_reason() -> Column:
     """Human-readable reason for a bad line."""
+    header = F.when(F.col("no_header"), F.lit("the file's header is missing"))
     width = F.when(F.col("bad_width"), F.lit("field count differs from header"))
     cast = F.when(F.col("bad_columns") != "", F.concat(F.lit("cannot parse "), F.col("bad_columns")))
-    return F.concat_ws("; ", width, cast)
+    return F.concat_ws("; ", header, width, cast)
 
 
 def flight_rows(

@@ -32,11 +32,12 @@ def with_month_partition(legs: DataFrame) -> DataFrame:
 def write_partitioned_flight_table(legs: DataFrame, path: str) -> None:
     """Write rows into month partitions, replacing only the months present in ``legs``.
 
-    Rows are clustered by month within each task before writing, so a task
-    keeps one open file at a time and writes one file per month it holds.
+    Rows are rebalanced by month first: a small month becomes one file, and a
+    large one is split over several tasks.
     """
     (
         with_month_partition(legs)
+        .hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
         .sortWithinPartitions(*PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -47,6 +47,13 @@ def read_route_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_route_lines(read_table(spark, tables_dir, ROUTE_REQUESTS))
 
 
+def read_route_file(spark: SparkSession, path: str) -> DataFrame:
+    """Clean (line_no, origin, dest) pairs of a route list stored as one text file."""
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", "\r?\n")).alias("at", "line"))
+    return parse_route_lines(lines.select((F.col("at") + 1).cast("long").alias("line_no"), "line"))
+
+
 def route_list_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean (line_no, origin, dest) pairs of the benchmark route list."""
     return read_route_list(spark, tables_dir)

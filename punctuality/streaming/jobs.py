@@ -9,9 +9,9 @@ per micro-batch:
 * aggregates run in ``complete`` mode and each micro-batch overwrites the
   published table with the full result, so replaying a batch rewrites the
   same content;
-* the ingest stream writes each export file into its own partition of the
-  flight table with dynamic partition overwrite, so a replayed batch (or a
-  re-delivered file) replaces rows instead of adding them.
+* the ingest stream logs a load for every micro-batch, and the newest load of
+  an export file counts, so a replayed batch (or a re-delivered file) replaces
+  rows instead of adding them.
 
 No watermark is set: legs of any month may arrive at any time, and the state
 holds one row per group (carrier-month, month, flight code), which grows with
@@ -197,9 +197,9 @@ def ingest_flights_stream(
 ) -> StreamingQuery:
     """Load export files into the flight table at ``table_path`` as they arrive.
 
-    Each micro-batch holds whole export files; it is parsed by its own
-    headers and written to one partition per source file, so a replay after a
-    restart rewrites the same partitions and never duplicates rows.
+    Each micro-batch holds whole export files and is parsed by its own
+    headers; lines without their header fail it. ``read_loaded_table`` reads
+    the table.
     """
     lines = lines_stream(spark, source_dir, max_files_per_trigger)
 

@@ -95,7 +95,10 @@ def test_non_csv_members_skipped(spark):
         z.writestr("readme.html", "<html>not data</html>\n")
     df = spark.createDataFrame([("2020_1_s00.zip", 2020, 1, buf.getvalue()), ("bad.zip", 2020, 2, b"junk")],
                                "archive_name string, year int, month int, content binary")
-    lines = sorted((r.file_name, r.line_no, r.line) for r in archive_export_lines(df).collect())
+    with pytest.raises(Exception, match="cannot read archive bad.zip"):
+        archive_export_lines(df).collect()
+    readable = df.where("archive_name <> 'bad.zip'")
+    lines = sorted((r.file_name, r.line_no, r.line) for r in archive_export_lines(readable).collect())
     assert lines == [("2020_1_s00.zip/x/ontime_2020_1_s00.CSV", 1, "A,B"),
                      ("2020_1_s00.zip/x/ontime_2020_1_s00.CSV", 2, "1,2"),
                      ("2020_1_s00.zip/x/ontime_2020_1_s00.CSV", 3, "3,4")]

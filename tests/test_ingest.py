@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from punctuality.plans import ingest
 from punctuality.schema import FLIGHT_COLUMN_NAMES, LEGACY_COLUMN_NAMES, QUERY_COLUMNS
-from punctuality.sources.export_lines import LINES_SCHEMA, MissingColumnError
+from punctuality.sources.archives import archive_export_lines, read_archive_folder
+from punctuality.sources.export_lines import LINES_SCHEMA, read_export_folder
+from punctuality.sources.flight_table import write_partitioned_flight_table
 from punctuality.sources.tables import read_flight_legs
 from tests.conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 
@@ -73,11 +76,58 @@ def test_bad_value_fails(spark, scratch_dir):
         ingest.ingest_flights(spark, _lines(spark, files), os.path.join(scratch_dir, "t"))
 
 
-def test_missing_column_named(spark, scratch_dir):
+def test_column_absent_everywhere_is_null(spark, scratch_dir):
     header = HEADER_A.replace(",ArrDelay", "")
     files = {"ontime_2020_1_s00.csv": _full(header, "2020-01-02,AA,12,QAA,QBB,0,0,1" + "," * len(OTHER))}
-    with pytest.raises(MissingColumnError, match="ArrDelay"):
-        ingest.ingest_flights(spark, _lines(spark, files), os.path.join(scratch_dir, "t"))
+    row = ingest.ingest_flights(spark, _lines(spark, files), os.path.join(scratch_dir, "t")).first()
+    assert row.ArrDelay is None and row.AirTime == 1.0
+
+
+def test_very_long_quoted_field(spark, scratch_dir):
+    town = "x" * 1_000_000
+    files = {"ontime_2023_1_s00.csv": [HEADER_B, f'"QCC","QDD","{town}, ""y""",UA,7,2023-01-05,0.00,1.00,5,']}
+    row = ingest.ingest_flights(spark, _lines(spark, files), os.path.join(scratch_dir, "t")).first()
+    assert (row.Origin, row.FlightNumber, row.ArrDelay) == ("QDD", "7", 5.0)
+
+
+def test_lines_without_header_fail(spark, scratch_dir):
+    lines = _lines(spark, {"ontime_2023_1_s00.csv": [HEADER_B, '"QCC","QDD","",UA,7,2023-01-05,0.00,1.00,5,']})
+    with pytest.raises(Exception, match="header is missing"):
+        ingest.ingest_flights_incremental(spark, lines.where("line_no > 1"), os.path.join(scratch_dir, "t"))
+    assert ingest.read_loaded_table(spark, os.path.join(scratch_dir, "t")).count() == 0
+
+
+def test_redelivery_without_lines_removes_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    row = '"QCC","QDD","",UA,{},2023-01-05,0.00,1.00,5,'
+    files = {"a.csv": [HEADER_B, row.format(1), row.format(2)], "b.csv": [HEADER_B, row.format(3)]}
+    assert ingest.ingest_flights_incremental(spark, _lines(spark, files), path).count() == 3
+    left = ingest.ingest_flights_incremental(spark, _lines(spark, {"a.csv": [HEADER_B]}), path)
+    assert [r.FlightNumber for r in left.collect()] == ["3"]
+
+
+def test_folders_give_the_rows_of_their_files(spark, scratch_dir):
+    row = '"QCC","QDD","",UA,{},2023-01-05,0.00,1.00,5,'
+    files = {"a.csv": [HEADER_B, row.format(1), row.format(2)], "b.csv": _full(HEADER_A, "2020-01-02,AA,3,QAA,QBB,-3,0,0,55" + "," * len(OTHER))}
+    with zipfile.ZipFile(os.path.join(scratch_dir, "2023_1.zip"), "w") as archive:
+        for name, lines in files.items():
+            text = "\r\n".join(lines) + "\r\n"
+            archive.writestr(name, text)
+            with open(os.path.join(scratch_dir, name), "w", newline="") as out:
+                out.write(text)
+    want = rows_of_spark(ingest.ingest_flights(spark, _lines(spark, files), os.path.join(scratch_dir, "t1")))
+    loose = read_export_folder(spark, os.path.join(scratch_dir, "*.csv"))
+    assert rows_of_spark(ingest.ingest_flights(spark, loose, os.path.join(scratch_dir, "t2"))) == want
+    zipped = archive_export_lines(read_archive_folder(spark, os.path.join(scratch_dir, "*.zip")))
+    assert rows_of_spark(ingest.ingest_flights(spark, zipped, os.path.join(scratch_dir, "t3"))) == want
+
+
+def test_months_are_written_as_few_files(spark, scratch_dir):
+    legs = read_flight_legs(spark, sf_dir("sf0.01")).repartition(16)
+    write_partitioned_flight_table(legs, os.path.join(scratch_dir, "t"))
+    written = spark.read.parquet(os.path.join(scratch_dir, "t")).select("flight_year", "flight_month", F.col("_metadata.file_path").alias("file"))
+    files = written.groupBy("flight_year", "flight_month").agg(F.count_distinct("file").alias("n"))
+    assert files.agg(F.max("n")).first()[0] <= 2
 
 
 def test_quarantine_sets_bad_lines_aside(spark, scratch_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from punctuality.plans import ranking, reports
+from punctuality.plans import ranking, reports, steps
 from tests.conftest import sf_dir
 
 
@@ -63,3 +63,12 @@ def test_reports_combine_before_every_shuffle(spark, job):
         assert "partial_" in below or "HashAggregate" in below or "ObjectHashAggregate" in below, plan
     scans = [line for line in lines if "FileScan parquet" in line]
     assert len(scans) == 1 and "SecurityDelay" not in scans[0], plan
+
+
+ROUTE_JOBS = [ranking.route_flight_delay_stats_job, steps.avg_arrival_delay_job, steps.sort_by_delay_job, steps.top_k_job]
+
+
+@pytest.mark.parametrize("job", ROUTE_JOBS, ids=[j.__name__ for j in ROUTE_JOBS])
+def test_route_filter_reaches_the_scan(spark, job):
+    plan = job(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(Origin," in plan and "EqualTo(Dest," in plan, plan

@@ -100,3 +100,11 @@ def test_route_competition_on_hand_built_legs(spark):
     assert (sea.carriers, sea.legs, sea.concentration, sea.top_carrier_share, sea.avg_arr_delay) == (
         2, 4, 0.5, 0.5, 10.0
     )
+
+
+def test_hourly_profile_of_known_clock_times(spark):
+    """Made-up legs: midnight written as 2400 is hour 0, and 2530 is no time at all."""
+    rows = [("2400", 10.0), ("0015", 20.0), ("2530", 99.0), ("0905", 5.0), ("none", 99.0), (None, 99.0)]
+    legs = spark.createDataFrame([(*r, 0.0, 0.0) for r in rows], "CRSDepTime string, ArrDelay double, Cancelled double, Diverted double")
+    got = sorted(tuple(r) for r in reports.hourly_delay_profile(legs).select("hour", "legs", "avg_arr_delay", "late_share").collect())
+    assert got == [(0, 2, 15.0, 0.5), (9, 1, 5.0, 0.0)]
