@@ -81,3 +81,9 @@ def clock_hour(col: str = "CRSDepTime") -> Column:
     value = F.expr(f"try_cast(trim({col}) AS INT)")
     hour = F.floor(value / F.lit(100)).cast("int")
     return F.when(F.col(col).rlike(r"^\s*[0-9]+\s*$") & ((hour < F.lit(24)) | (value == F.lit(2400))), hour % F.lit(24))
+
+
+def clock_minutes(col: str) -> Column:
+    """Minutes after midnight of a local hhmm clock text, 2400 being 1440; null for any other text."""
+    hours, minutes = F.col(col).substr(1, 2).try_cast("int"), F.col(col).substr(3, 2).try_cast("int")
+    return F.when(F.col(col).rlike(r"^(?:(?:[01][0-9]|2[0-3])[0-5][0-9]|2400)\z"), hours * 60 + minutes)

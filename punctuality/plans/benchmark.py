@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.legs import DEFAULT_ACTIVE_SINCE, DEFAULT_MIN_FLIGHTS, DEFAULT_TOP_K
 from punctuality.operators.joins import join_small
+from punctuality.plans.ingest import ingest_archive_folder
 from punctuality.plans.ranking import route_or_default, best_flights, rank_active_routes
 from punctuality.sources.locations import run_dir
 from punctuality.sources.result_files import write_route_file, write_route_files
-from punctuality.sources.route_list import parsed_fields, read_route_list, strip_space
+from punctuality.sources.route_list import parsed_fields, read_route_file, read_route_list, strip_space
 from punctuality.sources.tables import ROUTE_REQUESTS, read_flight_legs, read_table
 
 
@@ -41,6 +42,15 @@ def route_benchmark(
     return rankings
 
 
+def benchmark_from_files(spark: SparkSession, archives: str, route_file: str, table_path: str, out_dir: str) -> DataFrame:
+    """The benchmark run from delivered files: a folder of ZIP archives and a route list.
+
+    Builds the flight table at ``table_path``, then ranks the listed routes.
+    """
+    legs = ingest_archive_folder(spark, archives, table_path)
+    return route_benchmark(legs, read_route_file(spark, route_file), out_dir)
+
+
 def route_list_validation(lines: DataFrame, legs: DataFrame) -> DataFrame:
     """Status of every route-list line: blank, malformed, unknown_airport, repeat or ok."""
     origin, dest, valid = parsed_fields(F.col("line"))

@@ -26,12 +26,13 @@ from punctuality.schema import (
     LEGACY_SOURCES,
     QUERY_COLUMNS,
 )
-from punctuality.sources.archives import archive_export_lines, read_archives
+from punctuality.sources.archives import archive_export_lines, read_archive_folder, read_archives
 from punctuality.sources.export_lines import (
     bad_reason,
     file_headers,
     flight_rows,
     parse_exports,
+    read_export_folder,
     read_export_lines,
 )
 from punctuality.sources.flight_table import (
@@ -61,6 +62,21 @@ def ingest_flights(
     return back.select(*(LEGACY_COLUMN_NAMES if legacy else [n for n, _ in FLIGHT_COLUMNS]))
 
 
+def ingest_archives(spark: SparkSession, archives: DataFrame, table_path: str) -> DataFrame:
+    """Load the CSV members of delivered archives into the flight table at ``table_path``."""
+    return ingest_flights(spark, archive_export_lines(archives), table_path, header_lines=archive_export_lines(archives, most=1))
+
+
+def ingest_csv_folder(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Load all CSV export files at ``path``, a folder or a pattern, into the flight table at ``table_path``."""
+    return ingest_flights(spark, read_export_folder(spark, path), table_path)
+
+
+def ingest_archive_folder(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Load all ZIP archives at ``path``, a folder or a pattern, into the flight table at ``table_path``."""
+    return ingest_archives(spark, read_archive_folder(spark, path), table_path)
+
+
 def ingest_with_quarantine(
     spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
@@ -174,9 +190,7 @@ def ingest_archives_incremental(spark: SparkSession, archives: DataFrame, table_
 
 def ingest_archives_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Read the delivered ZIP archives in parallel and load their CSV members into the flight table."""
-    archives = read_archives(spark, tables_dir)
-    path = table_path or run_dir(spark, "flight_table_from_archives")
-    return ingest_flights(spark, archive_export_lines(archives), path, header_lines=archive_export_lines(archives, most=1))
+    return ingest_archives(spark, read_archives(spark, tables_dir), table_path or run_dir(spark, "flight_table_from_archives"))
 
 
 def ingest_with_quarantine_job(

@@ -392,9 +392,38 @@ def airport_connectivity(legs: DataFrame, active_since: dt.date = DEFAULT_ACTIVE
     )
 
 
+def carrier_like_for_like(legs: DataFrame) -> DataFrame:
+    """Each carrier's mean arrival delay per year beside that of all carriers on its routes and months.
+
+    Legs are summed by carrier, route and month first; only those sums are
+    compared with their route's.
+    """
+    known = completed() & F.col("AirlineCode").isNotNull() & F.col("Date").isNotNull()
+    sums = (
+        legs.where(known & F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+        .groupBy("Origin", "Dest", year_of().alias("year"), month_of().alias("month"), F.col("AirlineCode").alias("carrier"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("delay"))
+    )
+    route_month = Window.partitionBy("Origin", "Dest", "year", "month")
+    usual = F.sum("delay").over(route_month) / F.sum("n").over(route_month)
+    return (
+        sums.withColumn("expected", F.col("n") * usual)
+        .groupBy("carrier", "year")
+        .agg(F.sum("n").alias("legs"), F.sum("delay").alias("delay"), F.sum("expected").alias("expected"))
+        .select(
+            "carrier", "year", "legs", (F.col("delay") / F.col("legs")).alias("avg_arr_delay"),
+            (F.col("expected") / F.col("legs")).alias("expected_delay"),
+        )
+    )
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 
+def carrier_like_for_like_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carrier_like_for_like(read_flight_legs(spark, tables_dir))
+
+
 def _job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_flight_legs(spark, tables_dir))
@@ -595,3 +624,15 @@ SELECT origin, dest, year, count(*) AS carriers, sum(legs) AS legs,
   max(legs) / CAST(sum(legs) AS DOUBLE) AS top_carrier_share, sum(delay_sum) / sum(legs) AS avg_arr_delay
 FROM c GROUP BY 1, 2, 3
 """
+
+CARRIER_LIKE_FOR_LIKE_SQL = f"""
+WITH q AS (
+  SELECT AirlineCode, year(Date) AS y, ArrDelay,
+    avg(ArrDelay) OVER (PARTITION BY Origin, Dest, year(Date), month(Date)) AS expected
+  FROM flight_legs
+  WHERE AirlineCode IS NOT NULL AND Date IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL AND {_COMPLETED}
+)
+SELECT AirlineCode AS carrier, CAST(y AS INT) AS year, count(*) AS legs, avg(ArrDelay) AS avg_arr_delay,
+  avg(expected) AS expected_delay
+FROM q GROUP BY 1, 2
+"""

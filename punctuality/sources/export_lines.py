@@ -52,14 +52,16 @@ def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines of the CSV files at ``path``, a folder or a pattern.
+    """Export lines of the files at ``path``, a folder or a pattern, whose names end in ``.csv``.
 
+    ``file_name`` is a file's whole path, so files of the same name in
+    different folders stay apart.
     Large files are read in splits by several tasks, so only the header is
     known by its number, 1. The other numbers are unique and grow within a
     split, but have gaps.
     """
-    text = spark.read.text(path).select(
-        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"),
+    text = spark.read.option("pathGlobFilter", "*.csv").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_at"),
         F.col("value").alias("line"),
@@ -177,7 +179,7 @@ def flight_rows(
 
 def parse_file_name(col: str = "file_name") -> tuple[Column, Column]:
     """(year, month) from names like ``ontime_{year}_{month}_...``."""
-    pattern = r"^ontime_(\d{4})_(\d{1,2})(?:_|\.|$)"
+    pattern = r"(?:^|/)ontime_(\d{4})_(\d{1,2})(?:_|\.|$)"
     year = F.regexp_extract(F.col(col), pattern, 1)
     month = F.regexp_extract(F.col(col), pattern, 2)
     return (
