@@ -26,7 +26,7 @@ from punctuality.llm.tables import TEXT, packed_with_text, read, text_column, un
 UNDETERMINED = "und"
 UNITS = 8
 PIECE_BYTES = 128
-LANES = 4096
+LANES = 2048
 # The training sample: documents of each language, and bytes of each of them.
 SAMPLE_DOCS = 400
 SAMPLE_BYTES = 1024
@@ -51,15 +51,19 @@ class ByteLabeller:
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.3, shape).astype(np.float32)
 
-        self.weights = {f"{k}{d}": v for d in "fb" for k, v in (("E", draw(256, 3 * units)), ("U", draw(3 * units, units)), ("W", draw(len(languages), units)))}
+        self.weights = {f"{k}{d}": v for d in "fb" for k, v in (("E", draw(3 * units, 256)), ("U", draw(3 * units, units)), ("W", draw(len(languages), units)))}
         self.weights["c"] = np.zeros((len(languages), 1), np.float32)
 
     def _step(self, d: str, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of one direction, with the gates that made it."""
         n = self.units
-        at_byte = self.weights[f"E{d}"][x].T
+        # Bytes never leave the table; "clip" spares numpy the check, which takes longer than the look-up.
+        at_byte = self.weights[f"E{d}"].take(x, axis=1, mode="clip")
         at_state = self.weights[f"U{d}"] @ h
-        gates = np.tanh(0.5 * (at_byte[: 2 * n] + at_state[: 2 * n]))
+        gates = at_byte[: 2 * n]
+        gates += at_state[: 2 * n]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
         gates *= 0.5
         gates += 0.5
         update, reset = gates[:n], gates[n:]
@@ -103,7 +107,7 @@ class ByteLabeller:
                 grads[f"U{d}"] += to_state @ before.T
                 flow = flow * update + w[f"U{d}"].T @ to_state
             flat, x = inputs.reshape(-1, 3 * n), pieces.ravel()
-            grads[f"E{d}"] = np.stack([np.bincount(x, flat[:, j], 256) for j in range(3 * n)], axis=1).astype(np.float32)
+            grads[f"E{d}"] = np.stack([np.bincount(x, flat[:, j], 256) for j in range(3 * n)]).astype(np.float32)
         return grads
 
     def train(self, texts: list[bytes], labels: list[int], steps: int = TRAINING_STEPS, lanes: int = TRAINING_LANES, seed: int = SEED) -> None:
