@@ -6,9 +6,9 @@ streams, export lines for the ingest stream. Each query records its progress
 stopped query restarts where it left off, and every sink write is idempotent
 per micro-batch:
 
-* aggregates run in ``complete`` mode and each micro-batch overwrites the
-  published table with the full result, so replaying a batch rewrites the
-  same content;
+* aggregates run in ``complete`` mode and each micro-batch publishes the full
+  result in a folder of its own; ``read_published`` reads the newest one, so a
+  reader always finds a whole result, and a replayed batch changes nothing;
 * the ingest stream logs a load for every micro-batch, and the newest load of
   an export file counts, so a replayed batch (or a re-delivered file) replaces
   rows instead of adding them.
@@ -21,6 +21,7 @@ the number of groups, not with the number of legs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +67,23 @@ def _start(df: DataFrame, mode: str, checkpoint_dir: str, write_batch, available
     return writer.start()
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+# Folders at a result's path: every published result, and the log that names them.
+RESULTS = "results"
+RESULT_LOG = "published"
+
+
+def publish(result: DataFrame, path: str) -> None:
+    """Write ``result`` beside earlier ones at ``path``, then log it. Earlier results stay on disk."""
+    name = f"result-{uuid.uuid4().hex}"
+    result.write.parquet(f"{path}/{RESULTS}/{name}")
+    log = result.sparkSession.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("published_at"))
+    log.write.mode("append").parquet(f"{path}/{RESULT_LOG}")
 
-    return write
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result that a stream published at ``path``."""
+    newest = spark.read.parquet(f"{path}/{RESULT_LOG}").agg(F.max_by("name", "published_at")).first()[0]
+    return spark.read.parquet(f"{path}/{RESULTS}/{newest}")
 
 
 # --- carrier monthly punctuality ------------------------------------------------
@@ -111,7 +124,7 @@ def carrier_month_performance_stream(
 ) -> StreamingQuery:
     """Keep carrier monthly punctuality at ``result_path`` current as legs arrive."""
     state = carrier_month_state(legs_stream(spark, source_dir, max_files_per_trigger))
-    return _start(carrier_month_result(state), "complete", checkpoint_dir, _overwrite(result_path), available_now)
+    return _start(carrier_month_result(state), "complete", checkpoint_dir, lambda batch, _: publish(batch, result_path), available_now)
 
 
 # --- legs per month -------------------------------------------------------------
@@ -132,12 +145,8 @@ def month_coverage_stream(
     calendar = month_calendar(spark, first_month, last_month)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            calendar.join(batch, ["year", "month"], "left")
-            .select("year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("number_of_flights"))
-            .write.mode("overwrite")
-            .parquet(result_path)
-        )
+        months = calendar.join(batch, ["year", "month"], "left")
+        publish(months.select("year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("number_of_flights")), result_path)
 
     return _start(counts, "complete", checkpoint_dir, write, available_now)
 
@@ -178,12 +187,8 @@ def best_flights_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         ranked = batch.where(is_active(active_since) & (F.col("number_of_flights") >= F.lit(min_flights)))
         ranked = ranked.withColumn("avg_delay", F.col("total_delay") / F.col("number_of_flights"))
-        (
-            rank_top_k(ranked, ["avg_delay", "flight_code"], k)
-            .select("rank", "flight_code", "avg_delay", "number_of_flights")
-            .write.mode("overwrite")
-            .parquet(result_path)
-        )
+        best = rank_top_k(ranked, ["avg_delay", "flight_code"], k)
+        publish(best.select("rank", "flight_code", "avg_delay", "number_of_flights"), result_path)
 
     return _start(state, "complete", checkpoint_dir, write, available_now)
 
