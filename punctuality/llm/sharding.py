@@ -54,19 +54,26 @@ def shard_rows(
 
     Row counts of any two shards differ by at most one, and each source has
     its share of every shard, up to rounding. A null source is a source of
-    its own. Rows that are equal in all columns may swap places. Columns
-    named ``shard`` or ``slot`` are replaced.
+    its own. Rows that are equal in all columns are spread like any others.
+    Columns named ``shard`` or ``slot`` are replaced.
     """
-    total = docs.count()
+    hashed = F.xxhash64(docs[id_col], F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns]), F.lit(seed))
+    # Equal rows are counted and numbered, for else they would share one hash and stay together.
+    equal = packed(docs, docs[source_col].cast("string").alias("_source"), hashed.alias("_hash")).groupBy("_row", "_source", "_hash")
+    # Written once, so that a row keeps its key and texts are not read for the rankings.
+    rows = written(equal.agg(F.count(F.lit(1)).alias("_copies")).withColumn("_key", F.monotonically_increasing_id()), "distinct-rows")
+    total = rows.agg(F.sum("_copies")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // bucket_rows))
-    content = F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns])
-    rows = packed(docs, docs[source_col].cast("string").alias("_source"), uniform(docs[id_col], content, F.lit(seed)).alias("_u"), content.alias("_content"))
-    rows = _ranked(rows, F.col("_u"), ["_u", "_content"], buckets, "_source")
-    rows = rows.select("_row", "_source", "_u", ((F.col("_rank") + 0.5) / F.col("_size")).alias("_fraction"))
-    rows = _ranked(rows, F.col("_fraction"), ["_fraction", "_source"], buckets)
+    copy = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+
+    places = rows.select("_key", "_source", "_hash", copy).withColumn("_u", uniform(F.col("_hash"), F.col("_copy")))
+    places = _ranked(places, F.col("_u"), ["_u", "_key", "_copy"], buckets, "_source")
+    places = places.select("_key", "_copy", ((F.col("_rank") + 0.5) / F.col("_size")).alias("_fraction"))
+    places = _ranked(places, F.col("_fraction"), ["_fraction", "_key", "_copy"], buckets)
     shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(_rank * {shards} div {max(total, 1)} * {total} + {shards - 1}) div {shards}")
-    return unpacked(rows, shard.cast("int").alias("shard"), (F.col("_rank") - first).alias("slot"))
+    places = places.select("_key", "_copy", shard.cast("int").alias("shard"), (F.col("_rank") - first).alias("slot"))
+    return unpacked(rows.select("_row", "_key", copy).join(places, ["_key", "_copy"]), F.col("shard"), F.col("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -25,6 +25,14 @@ def test_shards_match_the_mixture(spark):
             assert abs(shard - math.floor((i + 0.5) / len(own) * 13)) <= 1
 
 
+def test_equal_rows_are_spread(spark):
+    docs = spark.range(1_000).select(F.greatest("id", F.lit(99)).alias("doc_id"), F.lit("s").alias("source"))
+    rows = shard_rows(docs, shards=10).collect()
+    assert Counter(r.doc_id for r in rows) == Counter({99: 100} | {i: 1 for i in range(100, 1_000)})
+    copies = Counter(r.shard for r in rows if r.doc_id == 99)
+    assert len(copies) == 10 and max(copies.values()) < 25
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumn("slot", F.lit("old"))
     rows = shard_rows(docs, shards=5).collect()
