@@ -1,8 +1,9 @@
 """Shards that all hold the corpus's mixture, by proportional stratified interleaving.
 
-Rows are shuffled by a seeded hash and ranked within their source; the rank
-divided by the source's size places each row between 0 and 1, so every source
-is spread evenly over that range. All rows are then sorted by that fractional
+Rows are shuffled by a seeded hash and ranked within their source; the rank,
+plus a hashed part of one that is the source's own, is divided by the source's
+size. This places each row between 0 and 1, so every source is spread evenly
+over that range, and so are many sources of a single row. All rows are then sorted by that fractional
 rank and cut into shards of equal length.
 
 Both rankings are spread over the cluster: a rank is the number of rows in the
@@ -68,7 +69,9 @@ def shard_rows(
 
     places = rows.select("_key", "_source", "_hash", copy).withColumn("_u", uniform(F.col("_hash"), F.col("_copy")))
     places = _ranked(places, F.col("_u"), ["_u", "_key", "_copy"], buckets, "_source")
-    places = places.select("_key", "_copy", ((F.col("_rank") + 0.5) / F.col("_size")).alias("_fraction"))
+    # Each source starts at its own place, for else all sources of one row would lie in the middle.
+    start = uniform(F.col("_source"), F.lit(seed))
+    places = places.select("_key", "_copy", ((F.col("_rank") + start) / F.col("_size")).alias("_fraction"))
     places = _ranked(places, F.col("_fraction"), ["_fraction", "_key", "_copy"], buckets)
     shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(_rank * {shards} div {max(total, 1)} * {total} + {shards - 1}) div {shards}")

@@ -33,6 +33,13 @@ def test_equal_rows_are_spread(spark):
     assert len(copies) == 10 and max(copies.values()) < 25
 
 
+def test_small_sources_are_spread(spark):
+    source = F.when(F.col("id") < 1_000, "large").otherwise(F.concat(F.lit("s"), F.col("id")))
+    rows = shard_rows(spark.range(2_000).select(F.col("id").alias("doc_id"), source.alias("source")), shards=10).collect()
+    small = Counter(r.shard for r in rows if r.source != "large")
+    assert len(small) == 10 and min(small.values()) > 60 and max(small.values()) < 140
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumn("slot", F.lit("old"))
     rows = shard_rows(docs, shards=5).collect()
