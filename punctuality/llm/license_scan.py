@@ -35,6 +35,9 @@ EQUIVALENT_WORDS = (
     ("whilst", "while"),
 )
 
+# A line whose first word or mark claims copyright, with room for what must follow the mark (c).
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)%s)[^\n]*+"
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a licence text in canonical form: lower-case words, without copyright lines and empty ones.
@@ -42,7 +45,11 @@ def canonical_lines(text: Column) -> Column:
     Words are letters and digits with single spaces between them. Of two
     neighbouring equal words to respell, the second stays as it is.
     """
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*+(copyright\b|\(c\)|©)[^\n]*+", "")
+    lower = F.lower(text)
+    # After a point (b), a line that begins with (c) is the next point, unless it names a year.
+    plain = F.when(lower.contains("(b)"), F.regexp_replace(lower, COPYRIGHT_LINE % r"(?=[^\n]*\b\d{4}\b)", "")).otherwise(
+        F.regexp_replace(lower, COPYRIGHT_LINE % "", "")
+    )
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " "), F.lit(" "))
     plain = F.regexp_replace(plain, r" ?\n[ \n]*+", " \n ")
     for spelling, standard in EQUIVALENT_WORDS:

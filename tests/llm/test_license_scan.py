@@ -14,6 +14,16 @@ def test_known_texts_are_found(spark):
     assert [rows[i].notices for i in range(6)] == [[], [], ["MIT"], [], [], []]
 
 
+def test_copyright_lines_do_not_count(spark):
+    marks = ["(c) 2020 Name", "© 2020 Name", " * (C) Name", "(c) Copyright 2020 Name", "Copyright © 2020 Name"]
+    points = "(a) one thing\n(b) another\n%s"
+    texts = [f"{mark}\n\n{text}" for mark in marks for text in (MIT, ISC)] + [points % "(c) a third", points % "(c) 2020 Name"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = [*KNOWN_LICENSES, ("points", "(a) one thing (b) another (c) a third")]
+    found = {r.doc_id: r.license for r in scan_licenses(docs, spark.createDataFrame(known, "license string, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == ["MIT", "ISC"] * len(marks) + ["points", None]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA)
     known = spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
