@@ -35,8 +35,15 @@ EQUIVALENT_WORDS = (
     ("whilst", "while"),
 )
 
+# Words after "copyright" where a line only goes on with a sentence of the licence.
+SENTENCE = (
+    r"holders?|owners?|ownership|notices?|laws?|lines?|disclaimers?|interests?|licenses?|licences?|permission|statements?|treaty|patents?|doctrines|"
+    r"and|or|on|of|in|is|are|if|also|like|those|resulting|the software|the library"
+)
 # A line whose first word or mark claims copyright, with room for what must follow the mark (c).
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)%s)[^\n]*+"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}\n]+(?:" + SENTENCE + r")\b)|©|\(c\)%s|all rights reserved\b)[^\n]*+"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -57,9 +64,18 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """The canonical lines as one text, with spellings of two words that a line break had parted."""
+    text = F.concat(F.lit(" "), F.array_join(lines, " "), F.lit(" "))
+    for spelling, standard in EQUIVALENT_WORDS:
+        if " " in spelling:
+            text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {standard} "))
+    return F.trim(text)
+
+
 def known_digests(licenses: DataFrame) -> DataFrame:
     """``length, digest, license`` of the canonical text of each row of ``license, text``; the first name wins."""
-    canonical = F.array_join(canonical_lines(F.col("text")), " ")
+    canonical = canonical_text(canonical_lines(F.col("text")))
     named = licenses.select("license", canonical.alias("text")).where(F.col("text") != "")
     return named.groupBy(F.length("text").alias("length"), F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
 
@@ -79,7 +95,7 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
     known = written(known_digests(licenses), "known-licenses")
     lengths = F.array(*[F.lit(r.length) for r in known.select("length").distinct().collect()]).cast("array<int>")
     lines = docs.select(docs[id_col].alias("id"), canonical_lines(F.coalesce(docs[text_col].cast("string"), F.lit(""))).alias("lines"))
-    digest = F.sha2(F.array_join("lines", " "), 256)
+    digest = F.sha2(canonical_text(F.col("lines")), 256)
     notices = F.transform(F.filter("lines", lambda line: F.array_contains(lengths, F.length(line))), lambda line: F.sha2(line, 256))
     found = written(lines.select("id", digest.alias("digest"), F.array_distinct(notices).alias("notices")), "license-digests")
 

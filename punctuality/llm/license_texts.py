@@ -1,4 +1,13 @@
-"""Texts of well-known licences, and notices that grant one by name."""
+"""Texts of well-known licences, and notices that grant one by name.
+
+Short licences stand here, long ones in the folder ``licenses``, each in a file
+with the licence's name.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -18,6 +27,29 @@ BSD_2_CLAUSE = """Redistribution and use in source and binary forms, with or wit
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+BSD_3_CLAUSE = BSD_2_CLAUSE.replace(
+    "\n\nTHIS SOFTWARE",
+    "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n\nTHIS SOFTWARE",
+)
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def without_numbers(text: str) -> str:
+    """``text`` with its numbered points as a plain list."""
+    return re.sub(r"(?m)^\d\. ", "", text)
+
+
+def long_licenses() -> list[tuple[str, str]]:
+    """Name and text of the licences in files, and again without the advice that follows the terms."""
+    found = []
+    for file in sorted(resources.files("punctuality.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, text), (name, terms), (name, terms + end)] if end else [(name, text)]
+    return found
+
+
 # License name, text. Notices name a licence in one line.
 KNOWN_LICENSES = (
     ("MIT", MIT),
@@ -27,6 +59,13 @@ KNOWN_LICENSES = (
     ("ISC", "ISC License\n\n" + ISC),
     ("BSD-2-Clause", BSD_2_CLAUSE),
     ("BSD-2-Clause", "BSD 2-Clause License\n\n" + BSD_2_CLAUSE),
+    ("BSD-2-Clause", without_numbers(BSD_2_CLAUSE)),
+    ("BSD-2-Clause", "BSD 2-Clause License\n\n" + without_numbers(BSD_2_CLAUSE)),
+    ("BSD-3-Clause", BSD_3_CLAUSE),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + BSD_3_CLAUSE),
+    ("BSD-3-Clause", without_numbers(BSD_3_CLAUSE)),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + without_numbers(BSD_3_CLAUSE)),
+    *long_licenses(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),

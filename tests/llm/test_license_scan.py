@@ -1,7 +1,9 @@
 """Licence texts in other layouts and spellings."""
 
+import textwrap
+
 from punctuality.llm.license_scan import scan_licenses
-from punctuality.llm.license_texts import ISC, KNOWN_LICENSES, MIT
+from punctuality.llm.license_texts import BSD_3_CLAUSE, ISC, KNOWN_LICENSES, MIT, long_licenses, without_numbers
 from tests.llm.texts import SCHEMA, odd_documents
 
 
@@ -24,6 +26,19 @@ def test_copyright_lines_do_not_count(spark):
     assert [found[i] for i in range(len(texts))] == ["MIT", "ISC"] * len(marks) + ["points", None]
 
 
+def test_long_licenses_are_found_in_any_layout(spark):
+    whole = dict(reversed(long_licenses()))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-4.0", "CC0-1.0"} <= set(whole)
+    bsd = "Copyright (c) 2020, Name\nAll rights reserved.\n\n"
+    texts = [*whole.items(), ("BSD-3-Clause", bsd + BSD_3_CLAUSE), ("BSD-3-Clause", bsd + without_numbers(BSD_3_CLAUSE))]
+    texts.append(("GPL-3.0", whole["GPL-3.0"].partition("How to Apply")[0]))
+    for name, text in [("MIT", MIT), ("BSD-3-Clause", BSD_3_CLAUSE), ("Apache-2.0", whole["Apache-2.0"]), ("MPL-2.0", whole["MPL-2.0"])]:
+        texts += [(name, "\n\n".join(textwrap.fill(p, width, break_on_hyphens=False) for p in text.split("\n\n"))) for width in (*range(50, 100, 3), 9_999)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(docs, spark.createDataFrame(KNOWN_LICENSES, "license string, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA)
     known = spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
