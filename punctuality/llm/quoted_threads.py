@@ -3,14 +3,15 @@
 Mail and forum replies carry their history as lines marked ``>``, one mark for
 each level. Those quotes say which message is answered, but would repeat the
 same text in every later message of a training conversation. Quoted passages
-are normalised, hashed and joined to the messages that first said them; then
-the quotes are dropped and the messages ordered by reply.
+are normalised, hashed and looked up among the messages that said them before;
+then the quotes are dropped and the messages ordered by reply.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from punctuality.llm.tables import packed, unpacked, written
 
@@ -43,18 +44,58 @@ def passages(lines: Column, levels: Column) -> Column:
     return F.transform(F.filter(words, lambda p: p["words"] != ""), lambda p: F.struct(p["level"].alias("level"), F.sha2(p["words"], 256).alias("hash")))
 
 
+def passage_keys(messages: DataFrame) -> DataFrame:
+    """``scope, id, sent, level, agreed, key`` of every passage: its hash alone, and with all that is quoted one level deeper.
+
+    ``agreed`` is 1 for the key with the deeper quotes. A message and a quote
+    of it have the same keys.
+    """
+    levels = F.array_distinct(F.transform("passages", lambda p: p["level"]))
+    at_level = F.transform(
+        levels, lambda level: F.struct(level, F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p["hash"]), ""))
+    )
+    said = messages.select("scope", "id", "sent", F.map_from_entries(at_level).alias("by_level"), "passages")
+    said = said.select("scope", "id", "sent", "by_level", F.explode("passages").alias("p"))
+    deeper = F.try_element_at("by_level", F.col("p.level") + 1)
+    keys = F.array(F.col("p.hash"), F.concat("p.hash", deeper))
+    keyed = said.select("scope", "id", "sent", "p.level", F.posexplode(keys).alias("agreed", "key")).where(F.col("key").isNotNull())
+    return keyed.withColumn("key", F.unhex(F.md5("key")))
+
+
+def latest_said(keyed: DataFrame) -> DataFrame:
+    """Every quote of ``passage_keys`` with ``origin``, the latest message (``sent, id``) that said it earlier.
+
+    Rows are cut into ranges by key and time, so a passage said very often is
+    looked up in many tasks; what was said last before a range is carried on.
+    """
+    ranges = written(keyed.repartitionByRange("scope", "key", "sent").withColumn("range", F.spark_partition_id()), "passage-ranges")
+    said = F.when(F.col("level") == 0, F.struct("sent", "id"))
+    same = ["range", "scope", "key"]
+    # Only the first key of a range can have begun in one before.
+    cut = ranges.groupBy("range").agg(F.min(F.struct("scope", "key")).alias("first")).select("first.*").distinct()
+    ends = ranges.join(F.broadcast(cut), ["scope", "key"]).groupBy(*same).agg(F.max(said).alias("end"))
+    earlier = Window.partitionBy("scope", "key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*same, F.max("end").over(earlier).alias("carried"))
+    # Of one time, quotes come first, for they can only quote what was sent before.
+    before = Window.partitionBy(*same).orderBy("sent", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    found = ranges.withColumn("origin", F.max(said).over(before)).where(F.col("level") > 0).join(F.broadcast(carried), same, "left")
+    return found.withColumn("origin", F.coalesce("origin", "carried")).where(F.col("origin").isNotNull())
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``scope, id, parent`` for every message that quotes an earlier one of its scope.
 
-    ``messages`` has ``scope, id, sent, passages``. A passage belongs to the
-    message that said it first. Of the messages quoted, the least nested is
-    the one answered, then the one with most passages quoted, then the latest.
+    ``messages`` has ``scope, id, sent, passages``. A quote belongs to the
+    latest earlier message that said it, if possible to one that itself quoted
+    what stands one level deeper. Of the messages quoted, the least nested is
+    the one answered, then the one with most passages that agree so, then with
+    most passages quoted, then the latest.
     """
-    said = messages.select("scope", "id", "sent", F.explode("passages").alias("p")).select("scope", "id", "sent", "p.level", "p.hash")
-    first = said.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min(F.struct("sent", "id")).alias("origin"))
-    quoted = said.where(F.col("level") > 0).join(first, ["scope", "hash"]).where(F.col("origin.sent") < F.col("sent"))
-    votes = quoted.groupBy("scope", "id", "origin").agg(F.min("level").alias("level"), F.count(F.lit(1)).alias("passages"))
-    best = F.max(F.struct(-F.col("level"), "passages", "origin.sent", F.col("origin.id").alias("parent")))
+    keyed = passage_keys(messages.where(F.col("scope").isNotNull() & F.col("sent").isNotNull()))
+    votes = latest_said(keyed).groupBy("scope", "id", "origin").agg(
+        F.min("level").alias("level"), F.sum("agreed").alias("agreed"), F.count(F.lit(1)).alias("passages")
+    )
+    best = F.max(F.struct(-F.col("level"), "agreed", "passages", "origin.sent", F.col("origin.id").alias("parent")))
     return votes.groupBy("scope", "id").agg(best.alias("best")).select("scope", "id", "best.parent")
 
 

@@ -33,6 +33,27 @@ def test_replies_find_what_they_quote(spark):
     }
 
 
+def test_repeated_texts_are_told_apart(spark):
+    rows = [
+        ("a1", "m", 1, "Lunch?", None),
+        ("a2", "m", 2, "Thanks!\n> Lunch?", None),
+        ("b1", "m", 3, "The report", None),
+        ("b2", "m", 4, "Thanks!\n> The report", None),
+        ("b3", "m", 5, "Welcome.\n> Thanks!\n> > The report", None),
+        ("a3", "m", 6, "See you.\n> Thanks!\n> > Lunch?", None),
+        ("b4", "m", 7, "Any time.\n> Thanks!", None),
+    ]
+    # Many more of one text, so that its quotes are looked up in several ranges.
+    rows += [(f"c{i:04}", "n", i, "ok" if i % 2 else f"{i}\n> ok", None) for i in range(1, 4_000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = {r.message_id: r.reply_to for r in reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [links[i] for i in ("a1", "a2", "b1", "b2", "b3", "a3", "b4")] == [None, "a1", None, "b1", "b2", "a2", "b2"]
+    assert all(links[f"c{i:04}"] == (None if i % 2 else f"c{i - 1:04}") for i in range(1, 4_000))
+
+
 def test_long_chain_and_empty_table(spark):
     rows = [("0", "m", 0, "message 0", None)] + [(str(i), "m", i, f"message {i}\n> message {i - 1}", None) for i in range(1, 40)]
     found = reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
