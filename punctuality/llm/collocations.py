@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrow_text import text_slices
+from punctuality.llm.bitmaps import bitmap, may_hold
 from punctuality.llm.rolling_hash import OTHER_STEP, range_hashes
 from punctuality.llm.tables import read, written
 from punctuality.operators.topk import rank_top_k
@@ -37,7 +38,6 @@ MIN_COUNT = 100
 TOP = 2000
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
-FILTER_BITS = 26
 _WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _KIND = np.zeros(256, np.uint8)
@@ -68,21 +68,6 @@ def _pair_keys(keys: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(OTHER_STEP)
 
 
-def _marked(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - (64 * len(bits)).bit_length() + 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _bitmap(keys: DataFrame) -> Broadcast:
-    """The column ``key`` of all rows as a bitmap of ``2**FILTER_BITS`` bits on every executor."""
-    at = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
-    found = keys.select(F.shiftright(at, 6).alias("at"), bit.alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return keys.sparkSession.sparkContext.broadcast(bits)
-
-
 def _counted(texts: DataFrame, schema: str, count: Callable[[Words], tuple[np.ndarray, list[pa.Array]]]) -> DataFrame:
     """What ``count`` finds in every slice of ``lang, text``: the word each row comes from, and columns to follow its ``lang``."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -122,7 +107,7 @@ def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """Pairs of neighbouring frequent words, as ``key, n``."""
 
     def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
-        often = _marked(words.keys, frequent.value)
+        often = may_hold(frequent.value, words.keys)
         which = np.flatnonzero(words.linked & often[1:] & often[:-1])
         keys, at, n = np.unique(_pair_keys(words.keys)[which], return_index=True, return_counts=True)
         return which[at], [_signed(keys), pa.array(n)]
@@ -136,8 +121,8 @@ def count_windows(texts: DataFrame, frequent: Broadcast, frequent_pairs: Broadca
     def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
         size = len(words.keys)
         goes_on = np.zeros(size + LONGEST, bool)
-        goes_on[: size - 1] = words.linked & _marked(_pair_keys(words.keys), frequent_pairs.value)
-        first = np.flatnonzero(_marked(words.keys, frequent.value))
+        goes_on[: size - 1] = words.linked & may_hold(frequent_pairs.value, _pair_keys(words.keys))
+        first = np.flatnonzero(may_hold(frequent.value, words.keys))
         keys = np.concatenate((words.keys, np.zeros(LONGEST, np.uint64)))
         inside, window = np.ones(len(first), bool), []
         whole = np.zeros(len(first), np.uint64)
@@ -209,8 +194,8 @@ def collocations(
     texts = docs.select(lang.alias("lang"), docs[text_col].cast("string").alias("text"))
     words = count_words(texts)
     often = words.where(F.col("n") >= min_count)
-    frequent = _bitmap(often)
-    frequent_pairs = _bitmap(count_pairs(texts, frequent).where(F.col("n") >= min_count))
+    frequent = bitmap(often, "key")
+    frequent_pairs = bitmap(count_pairs(texts, frequent).where(F.col("n") >= min_count), "key")
     phrases = phrase_counts(count_windows(texts, frequent, frequent_pairs), min_count)
     found = written(scored(phrases, words.groupBy("lang").agg(F.sum("n").alias("n"))), "phrase-scores")
     spelled = (

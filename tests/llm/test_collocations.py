@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from punctuality.llm import collocations as module
+from punctuality.llm import bitmaps, collocations as module
 from punctuality.llm.collocations import collocations
 from tests.llm.texts import SCHEMA, odd_documents
 
@@ -42,7 +42,7 @@ def prose(rng, words):
 
 @pytest.mark.parametrize("bits", [26, 8])
 def test_matches_plain_counts(spark, monkeypatch, bits):
-    monkeypatch.setattr(module, "FILTER_BITS", bits)
+    monkeypatch.setattr(bitmaps, "BITS", bits)
     rng = random.Random(11)
     rows = odd_documents()[:60] + [(i, prose(rng, 80), ["en", "de", None][i % 3], None, None, None, None) for i in range(60)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
