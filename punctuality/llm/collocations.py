@@ -7,11 +7,11 @@ window starts with it, so Spark's ROLLUP over the window's columns sums the
 counts of all shorter phrases, and no phrase is ever cut out of the text by
 itself.
 
-A phrase cannot be more frequent than the words and word pairs in it. Windows
-therefore end before a pair that is too rare, which leaves all counts that
+A phrase cannot be more frequent than the words, pairs and triples in it.
+Windows therefore end before one that is too rare, which leaves all counts that
 matter unchanged and lets most windows fall together before they are shuffled.
-Frequent words and pairs are marked in bitmaps of a fixed size; two keys that
-share a bit only keep a window longer than needed.
+What is frequent is marked in bitmaps of a fixed size; two keys that share a
+bit only keep a window longer than needed.
 
 Words travel as 64-bit hashes that include the language, and get their
 spelling back at the end.
@@ -37,6 +37,8 @@ from punctuality.operators.topk import rank_top_k
 MIN_COUNT = 100
 TOP = 2000
 LONGEST = 5
+# Windows end before the first rare run of up to so many words.
+FILTERED = 3
 UNKNOWN_LANGUAGE = "und"
 _WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -63,9 +65,23 @@ class Words:
         return [raw[a:b].decode() for a, b in zip(self.starts[which].tolist(), self.ends[which].tolist())]
 
 
-def _pair_keys(keys: np.ndarray) -> np.ndarray:
-    mixed = keys[:-1] * np.uint64(OTHER_STEP) + keys[1:]
-    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(OTHER_STEP)
+def _runs(words: Words, frequent: list[Broadcast]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Runs of words from every word on, given bitmaps of the frequent runs of one word, two words and so on.
+
+    Returns the keys of the runs that are one word longer than those, which of
+    them can be frequent, and for each known length which runs are.
+    """
+    size, known = len(words.keys), []
+    keys, possible = words.keys, np.ones(size, bool)
+    for length, bits in enumerate(frequent, start=1):
+        often = possible & may_hold(bits.value, keys)
+        known.append(often)
+        more = max(size - length, 0)
+        mixed = keys[:more] * np.uint64(OTHER_STEP) + words.keys[length:]
+        keys = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(OTHER_STEP)
+        possible = often[:more] & often[1 : more + 1] & words.linked[length - 1 :]
+        keys, possible = np.append(keys, np.zeros(size - more, np.uint64)), np.append(possible, np.zeros(size - more, bool))
+    return keys, possible, known
 
 
 def _counted(texts: DataFrame, schema: str, count: Callable[[Words], tuple[np.ndarray, list[pa.Array]]]) -> DataFrame:
@@ -88,56 +104,61 @@ def _counted(texts: DataFrame, schema: str, count: Callable[[Words], tuple[np.nd
     return texts.mapInArrow(run, schema)
 
 
-def _signed(keys: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
-    return pa.array(keys.view(np.int64), mask=mask)
-
+def count_runs(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+    """Occurrences ``n`` of the runs one word longer than the ``frequent`` ones, if those within are frequent.
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every word of every language with its number of occurrences, as ``lang, word, key, n``."""
+    Runs are told apart by 32 bits (``bucket``), which is enough to find the rare ones.
+    """
 
     def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
-        keys, at, n = np.unique(words.keys, return_index=True, return_counts=True)
-        return at, [pa.array(words.spelled(at), pa.string()), _signed(keys), pa.array(n)]
-
-    found = _counted(texts, "lang string, word string, key long, n long", count)
-    return written(found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
+        keys, possible, _ = _runs(words, frequent)
+        which = np.flatnonzero(possible)
+        buckets, at, n = np.unique(keys[which] >> np.uint64(32), return_index=True, return_counts=True)
+        return which[at], [pa.array(buckets.view(np.int64)), pa.array(n)]
 
+    return _counted(texts, "lang string, bucket long, n long", count)
 
-def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Pairs of neighbouring frequent words, as ``key, n``."""
 
-    def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
-        often = may_hold(frequent.value, words.keys)
-        which = np.flatnonzero(words.linked & often[1:] & often[:-1])
-        keys, at, n = np.unique(_pair_keys(words.keys)[which], return_index=True, return_counts=True)
-        return which[at], [_signed(keys), pa.array(n)]
+def frequent_buckets(counts: DataFrame, min_count: int) -> Broadcast:
+    often = counts.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return bitmap(often.select(F.shiftleft("bucket", 32).alias("key")), "key")
 
-    return _counted(texts, "lang string, key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
 
-
-def count_windows(texts: DataFrame, frequent: Broadcast, frequent_pairs: Broadcast) -> DataFrame:
+def count_windows(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
     """The longest window from every frequent word, as ``lang, w1 ... w5, n``; null after its end."""
 
     def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
-        size = len(words.keys)
-        goes_on = np.zeros(size + LONGEST, bool)
-        goes_on[: size - 1] = words.linked & may_hold(frequent_pairs.value, _pair_keys(words.keys))
-        first = np.flatnonzero(may_hold(frequent.value, words.keys))
-        keys = np.concatenate((words.keys, np.zeros(LONGEST, np.uint64)))
+        known = [np.append(often, np.zeros(LONGEST, bool)) for often in _runs(words, frequent)[2]]
+        keys = np.append(words.keys, np.zeros(LONGEST, np.uint64))
+        first = np.flatnonzero(known[0])
         inside, window = np.ones(len(first), bool), []
         whole = np.zeros(len(first), np.uint64)
-        for i in range(LONGEST):
-            window.append((keys[first + i], ~inside))
-            whole = whole * np.uint64(OTHER_STEP) + np.where(inside, keys[first + i], np.uint64(0))
+        for place in range(LONGEST):
+            # The longest known run that ends at this place of the window.
+            length = min(place + 1, len(known))
+            inside = inside & known[length - 1][first + place + 1 - length]
+            word = np.where(inside, keys[first + place], np.uint64(0))
+            window.append((word, ~inside))
+            whole = whole * np.uint64(OTHER_STEP) + word
             whole ^= whole >> np.uint64(31)
-            inside = inside & goes_on[first + i]
         _, at, n = np.unique(whole, return_index=True, return_counts=True)
-        return first[at], [*[_signed(w[at], past[at]) for w, past in window], pa.array(n)]
+        return first[at], [*[pa.array(word[at].view(np.int64), mask=past[at]) for word, past in window], pa.array(n)]
 
     schema = "lang string, " + ", ".join(f"{w} long" for w in _WINDOW) + ", n long"
     return _counted(texts, schema, count).groupBy("lang", *_WINDOW).agg(F.sum("n").alias("n"))
 
 
+def spellings(texts: DataFrame, wanted: Broadcast) -> DataFrame:
+    """The words behind ``wanted`` keys, as ``key, word``."""
+
+    def spell(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
+        which = np.flatnonzero(may_hold(wanted.value, words.keys))
+        keys, at = np.unique(words.keys[which], return_index=True)
+        return which[at], [pa.array(keys.view(np.int64)), pa.array(words.spelled(which[at]), pa.string())]
+
+    return _counted(texts, "lang string, key long, word string", spell).select("key", "word").distinct()
+
+
 def phrase_counts(windows: DataFrame, min_count: int) -> DataFrame:
     """All phrases with at least ``min_count`` occurrences, as ``lang, phrase`` (keys of its words), ``a``."""
     sums = windows.rollup("lang", *_WINDOW).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
@@ -192,15 +213,16 @@ def collocations(
     """
     lang = F.coalesce(docs[lang_col].cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), docs[text_col].cast("string").alias("text"))
-    words = count_words(texts)
-    often = words.where(F.col("n") >= min_count)
-    frequent = bitmap(often, "key")
-    frequent_pairs = bitmap(count_pairs(texts, frequent).where(F.col("n") >= min_count), "key")
-    phrases = phrase_counts(count_windows(texts, frequent, frequent_pairs), min_count)
+    words = written(count_runs(texts, []).groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = [frequent_buckets(words, min_count)]
+    while len(frequent) < FILTERED:
+        frequent.append(frequent_buckets(count_runs(texts, frequent), min_count))
+    phrases = phrase_counts(count_windows(texts, frequent), min_count)
     found = written(scored(phrases, words.groupBy("lang").agg(F.sum("n").alias("n"))), "phrase-scores")
+    wanted = bitmap(found.select(F.explode("phrase").alias("key")), "key")
     spelled = (
         found.select("phrase", F.posexplode("phrase").alias("at", "key"))
-        .join(often.select("key", "word"), "key")
+        .join(spellings(texts, wanted), "key")
         .groupBy("phrase")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
         .select("phrase", F.array_join(F.transform("words", lambda w: w["word"]), " ").alias("text"))
