@@ -20,7 +20,7 @@ from punctuality.sources.tables import AIRCRAFT_LEGS, read_table
 AIRCRAFT_DAY = ["TailNumber", "Date"]
 
 
-def _flown(legs: DataFrame) -> DataFrame:
+def flown_in_order(legs: DataFrame) -> DataFrame:
     """Completed legs of known aircraft whose place in the day is known."""
     known = completed()
     for name in [*AIRCRAFT_DAY, "CRSDepTime", "DepDelay"]:
@@ -39,7 +39,7 @@ def _is_late(delay: Column) -> Column:
 def late_aircraft_propagation(legs: DataFrame) -> DataFrame:
     """Per carrier and year, how much of late legs' arrival delay their next legs departed with."""
     following = F.lead(F.struct("Origin", "DepDelay", "ArrDelay")).over(_day())
-    linked = _flown(legs).select("AirlineCode", "Date", "Dest", "ArrDelay", following.alias("next"))
+    linked = flown_in_order(legs).select("AirlineCode", "Date", "Dest", "ArrDelay", following.alias("next"))
     late = linked.where(_is_late(F.col("ArrDelay")) & (F.col("next.Origin") == F.col("Dest")) & F.col("AirlineCode").isNotNull())
     carried = F.greatest(F.lit(0.0), F.least("next.DepDelay", "ArrDelay"))
     return (
@@ -63,7 +63,7 @@ def delay_chain_origins(legs: DataFrame) -> DataFrame:
     A chain is a longest run of late legs, each the next leg of the one before.
     """
     before = F.lag(F.struct("Dest", "ArrDelay")).over(_day())
-    linked = _flown(legs).select(*AIRCRAFT_DAY, "CRSDepTime", "leg_id", "Origin", "ArrDelay", before.alias("before"))
+    linked = flown_in_order(legs).select(*AIRCRAFT_DAY, "CRSDepTime", "leg_id", "Origin", "ArrDelay", before.alias("before"))
     goes_on = F.coalesce((F.col("before.Dest") == F.col("Origin")) & _is_late(F.col("before.ArrDelay")), F.lit(False))
     late = linked.where(_is_late(F.col("ArrDelay"))).withColumn("root", ~goes_on)
     number = F.count_if("root").over(_day().rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from punctuality.schema import FLIGHT_COLUMNS
 
 FLIGHT_LEGS = "flight_legs"
+FLIGHT_LEGS_REVISED = "flight_legs_revised"
 AIRCRAFT_LEGS = "aircraft_legs"
 CSV_LINES = "ontime_csv_lines"
 ARCHIVES = "ontime_archives"

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flight_legs", "aircraft_legs", "ontime_csv_lines", "ontime_archives", "route_requests", "archive_months"]
+TABLES = ["flight_legs", "flight_legs_revised", "aircraft_legs", "ontime_csv_lines", "ontime_archives", "route_requests", "archive_months"]
 
 
 def data_root() -> str:
