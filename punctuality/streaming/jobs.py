@@ -39,6 +39,7 @@ from punctuality.functions.legs import (
 )
 from punctuality.operators.activity import is_active
 from punctuality.operators.topk import rank_top_k
+from punctuality.plans.airports import EPISODE_GAP, disruption_episodes, late_departures
 from punctuality.plans.coverage import FIRST_MONTH, LAST_MONTH, month_calendar
 from punctuality.schema import FLIGHT_SCHEMA
 from punctuality.plans.ingest import load_export_files
@@ -61,7 +62,7 @@ def lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return reader.parquet(source_dir)
 
 
-def _start(df: DataFrame, mode: str, checkpoint_dir: str, write_batch, available_now: bool) -> StreamingQuery:
+def start_stream(df: DataFrame, mode: str, checkpoint_dir: str, write_batch, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -124,7 +125,7 @@ def carrier_month_performance_stream(
 ) -> StreamingQuery:
     """Keep carrier monthly punctuality at ``result_path`` current as legs arrive."""
     state = carrier_month_state(legs_stream(spark, source_dir, max_files_per_trigger))
-    return _start(carrier_month_result(state), "complete", checkpoint_dir, lambda batch, _: publish(batch, result_path), available_now)
+    return start_stream(carrier_month_result(state), "complete", checkpoint_dir, lambda batch, _: publish(batch, result_path), available_now)
 
 
 # --- legs per month -------------------------------------------------------------
@@ -148,7 +149,7 @@ def month_coverage_stream(
         months = calendar.join(batch, ["year", "month"], "left")
         publish(months.select("year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("number_of_flights")), result_path)
 
-    return _start(counts, "complete", checkpoint_dir, write, available_now)
+    return start_stream(counts, "complete", checkpoint_dir, write, available_now)
 
 
 # --- ranking of one route ---------------------------------------------------------
@@ -190,7 +191,22 @@ def best_flights_stream(
         best = rank_top_k(ranked, ["avg_delay", "flight_code"], k)
         publish(best.select("rank", "flight_code", "avg_delay", "number_of_flights"), result_path)
 
-    return _start(state, "complete", checkpoint_dir, write, available_now)
+    return start_stream(state, "complete", checkpoint_dir, write, available_now)
+
+
+# --- runs of late departures --------------------------------------------------------
+
+
+def airport_disruption_stream(
+    spark: SparkSession, source_dir: str, result_path: str, checkpoint_dir: str, gap: int = EPISODE_GAP,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each airport's runs of late departures at ``result_path`` current.
+
+    A leg that arrives late extends an earlier run, or joins two of them.
+    """
+    episodes = disruption_episodes(late_departures(legs_stream(spark, source_dir, max_files_per_trigger)), gap)
+    return start_stream(episodes, "complete", checkpoint_dir, lambda batch, _: publish(batch, result_path), available_now)
 
 
 # --- ingest of arriving export files -------------------------------------------------
@@ -211,4 +227,4 @@ def ingest_flights_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         load_export_files(batch, table_path)
 
-    return _start(lines, "append", checkpoint_dir, write, available_now)
+    return start_stream(lines, "append", checkpoint_dir, write, available_now)
