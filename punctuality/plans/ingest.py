@@ -151,10 +151,10 @@ def load_archives(archives: DataFrame, table_path: str) -> None:
     """Load delivered archives into the table at ``table_path``; an archive that was there before is replaced.
 
     Member lines are named ``<archive>/<member>``, so the archive of every row
-    is the part of its file name before the first slash.
+    is the part of its file name up to the ZIP file's name.
     """
     headers = file_headers(archive_export_lines(archives, most=1))
-    archive = F.substring_index("file_name", "/", 1)
+    archive = F.regexp_extract("file_name", r"^(.+?\.[zZ][iI][pP]|[^/]*)/", 1)
     _load(archive_export_lines(archives), headers, archive, archives.select("archive_name"), table_path, "archive")
 
 

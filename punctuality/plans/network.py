@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.functions.legs import DEFAULT_ACTIVE_SINCE
 from punctuality.operators.graph import bfs_hops, weighted_pagerank
+from punctuality.operators.numbering import with_position
 from punctuality.sources.locations import shared_dir
 from punctuality.sources.route_list import default_route
 from punctuality.sources.tables import read_flight_legs
@@ -46,10 +47,7 @@ def airport_hub_rank(legs: DataFrame, active_since: dt.date = DEFAULT_ACTIVE_SIN
     shared_dir(legs.sparkSession)
     links = flown_links(legs, active_since).checkpoint()
     scores = weighted_pagerank(links)
-    order = Window.orderBy(F.col("score").desc(), F.col("node"))
-    return scores.select(
-        F.col("node").alias("airport"), "score", F.row_number().over(order).cast("int").alias("rank")
-    )
+    return with_position(scores.select(F.col("node").alias("airport"), "score"), [F.desc("score"), "airport"], "rank")
 
 
 def airport_min_connections_job(

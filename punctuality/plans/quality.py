@@ -136,9 +136,12 @@ def flight_leg_timestamps(legs: DataFrame) -> DataFrame:
         F.timestamp_add("SECOND", F.round(F.col("DepDelay") * F.lit(60)).cast("long"), F.col("sched_departure")),
     )
     dep_clock = F.when(F.col("DepTime") == F.lit("2400"), F.lit("0000")).otherwise(F.col("DepTime"))
+    # The text of a timestamp without a zone does not depend on the session's zone, as date_format does.
+    written = F.col("actual_departure").cast("string")
+    left_at = F.concat(F.substring(written, 12, 2), F.substring(written, 15, 2))
     return base.withColumn("actual_departure", actual).select(
         "flight_code", "origin", "dest", "sched_departure", "actual_departure",
-        (F.date_format("actual_departure", "HHmm") == dep_clock).alias("clock_matches"),
+        (left_at == dep_clock).alias("clock_matches"),
     )
 
 

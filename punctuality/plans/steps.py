@@ -23,6 +23,7 @@ from punctuality.functions.legs import (
     on_route,
 )
 from punctuality.functions.csv_fields import fields
+from punctuality.operators.numbering import with_position
 from punctuality.operators.activity import route_code_stats, with_flight_code
 from punctuality.operators.joins import join_small
 from punctuality.plans.ranking import active_flights, route_or_default
@@ -216,8 +217,8 @@ def min_flights_having_job(
 def sort_by_delay_job(spark: SparkSession, tables_dir: str, min_flights: int = DEFAULT_MIN_FLIGHTS) -> DataFrame:
     """Route codes with enough legs in ascending mean delay, ties by code, with their position."""
     stats = min_flights_having_job(spark, tables_dir, min_flights)
-    order = Window.orderBy("avg_delay", "flight_code")
-    return stats.select(F.row_number().over(order).alias("position"), "flight_code", "avg_delay", "number_of_flights")
+    ranked = with_position(stats.select("flight_code", "avg_delay", "number_of_flights"), ["avg_delay", "flight_code"])
+    return ranked.select("position", "flight_code", "avg_delay", "number_of_flights")
 
 
 def top_k_job(

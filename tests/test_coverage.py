@@ -11,6 +11,7 @@ import pytest
 
 from punctuality.plans import coverage, ingest
 from punctuality.sources.archives import archive_export_lines
+from punctuality.sources.archives import read_archives
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 
 
@@ -134,3 +135,13 @@ def test_ingest_file_report(spark, sf):
                                          CAST(regexp_extract(file_name, 'ontime_(\d+)_(\d+)', 2) AS INT))"""
     ).fetchall()[0][0]
     assert sum(r.other_month for r in rows.values()) == other
+
+
+def test_archive_delivered_twice_counts_twice(spark):
+    d = sf_dir("sf0.001")
+    archives = read_archives(spark, d).limit(1).persist()
+    year, month = archives.select("year", "month").first()
+    months = archives.select("year", "month")
+    once = coverage.archive_coverage(archives, months).first()
+    twice = coverage.archive_coverage(archives.unionByName(archives), months).first()
+    assert tuple(twice) == (year, month, 2, 2 * once.data_lines)

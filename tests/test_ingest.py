@@ -194,3 +194,18 @@ def test_partitioned_write_replaces_only_written_months(spark, scratch_dir):
     march = back.where((F.year("Date") == 2021) & (F.month("Date") == 3)).count()
     assert march == 1
     assert back.count() == legs.count() - legs.where((F.year("Date") == 2021) & (F.month("Date") == 3)).count() + 1
+
+
+def test_archives_of_one_name_in_two_folders(spark, scratch_dir):
+    """Each archive gives its rows once, under its own header."""
+    rows = {"2023": ([HEADER_B, '"QCC","QDD","",UA,1,2023-01-05,0.00,1.00,5,']), "2024": _full(HEADER_A, "2024-01-02,AA,3,QAA,QBB,-3,0,0,55" + "," * len(OTHER))}
+    for year, lines in rows.items():
+        os.makedirs(os.path.join(scratch_dir, "archives", year))
+        with zipfile.ZipFile(os.path.join(scratch_dir, "archives", year, "1.zip"), "w") as archive:
+            archive.writestr("legs.csv", "\r\n".join(lines) + "\r\n")
+    folder = os.path.join(scratch_dir, "archives")
+    legs = ingest.ingest_archive_folder(spark, folder, os.path.join(scratch_dir, "t1"))
+    assert sorted((str(r.Date), r.FlightNumber) for r in legs.collect()) == [("2023-01-05", "1"), ("2024-01-02", "3")]
+    for _ in range(2):
+        loaded = ingest.ingest_archives_incremental(spark, read_archive_folder(spark, folder), os.path.join(scratch_dir, "t2"))
+    assert sorted(r.FlightNumber for r in loaded.collect()) == ["1", "3"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -57,3 +58,17 @@ def test_midnight_clock(spark):
     assert str(rows[0].sched_departure) == "2024-03-02 00:00:00" and rows[0].clock_matches is True
     assert rows[1].sched_departure is None and rows[1].clock_matches is None
     assert str(rows[2].actual_departure) == "2024-03-01 09:00:00" and rows[2].clock_matches is True
+
+
+def test_clocks_do_not_depend_on_the_session_zone(spark):
+    """02:35 on the day that New York's clocks skip that hour."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        legs = spark.createDataFrame(
+            [(dt.date(2021, 3, 14), "AA", "1", "QAA", "QBB", "0230", "0235", 5.0)],
+            "Date date, AirlineCode string, FlightNumber string, Origin string, Dest string, CRSDepTime string, DepTime string, DepDelay double",
+        )
+        row = quality.flight_leg_timestamps(legs).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.clock_matches and row.actual_departure == dt.datetime(2021, 3, 14, 2, 35)
