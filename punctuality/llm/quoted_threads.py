@@ -3,8 +3,9 @@
 Mail and forum replies carry their history as lines marked ``>``, one mark for
 each level. Those quotes say which message is answered, but would repeat the
 same text in every later message of a training conversation. Quoted passages
-are normalised, hashed and looked up among the messages that said them before;
-then the quotes are dropped and the messages ordered by reply.
+are normalised, hashed and looked up among the messages that said them before,
+as a whole and line by line, for many replies quote only what they answer. Then
+the quotes are dropped and the messages ordered by reply.
 """
 
 from __future__ import annotations
@@ -16,6 +17,13 @@ from pyspark.sql.window import Window
 from punctuality.llm.tables import packed, unpacked, written
 
 MARKS = r"^(?:> ?)+"
+# The line that mail programs put above a quote, such as "On Monday, Ann wrote:".
+ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb|écrit|escribió)\b[^\n]*:\s*$"
+
+
+def _words(text: Column) -> Column:
+    """Words in lower case with single spaces between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
 
 
 def quote_levels(text: Column) -> tuple[Column, Column]:
@@ -38,27 +46,40 @@ def passages(lines: Column, levels: Column) -> Column:
         runs,
         lambda run: F.struct(
             F.substring_index(run, "\1", 1).try_cast("int").alias("level"),
-            F.trim(F.regexp_replace(F.lower(F.substring_index(run, "\1", -1)), r"[^\p{L}\p{N}]++", " ")).alias("words"),
+            _words(F.substring_index(run, "\1", -1)).alias("words"),
         ),
     )
-    return F.transform(F.filter(words, lambda p: p["words"] != ""), lambda p: F.struct(p["level"].alias("level"), F.sha2(p["words"], 256).alias("hash")))
+    return _hashed(words, "")
+
+
+def _hashed(found: Column, kind: str) -> Column:
+    some = F.filter(found, lambda p: p["words"] != "")
+    return F.transform(some, lambda p: F.struct(p["level"].alias("level"), F.sha2(F.concat(F.lit(kind), p["words"]), 256).alias("hash")))
+
+
+def single_lines(lines: Column, levels: Column) -> Column:
+    """Every line as ``level, hash`` of its normalised words, repeats and lines without words left out."""
+    words = F.zip_with(lines, levels, lambda line, level: F.struct(level.alias("level"), _words(line).alias("words")))
+    return F.array_distinct(_hashed(words, "line "))
 
 
 def passage_keys(messages: DataFrame) -> DataFrame:
-    """``scope, id, sent, level, agreed, key`` of every passage: its hash alone, and with all that is quoted one level deeper.
+    """``scope, id, sent, level, whole, agreed, key`` of every passage and every line.
 
-    ``agreed`` is 1 for the key with the deeper quotes. A message and a quote
-    of it have the same keys.
+    A passage (``whole`` is 1) has its hash alone as a key, and with all that is
+    quoted one level deeper (``agreed`` is 1). A message and a quote of it have
+    the same keys; a quote of a part of it has those of the part's lines.
     """
     levels = F.array_distinct(F.transform("passages", lambda p: p["level"]))
     at_level = F.transform(
         levels, lambda level: F.struct(level, F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p["hash"]), ""))
     )
-    said = messages.select("scope", "id", "sent", F.map_from_entries(at_level).alias("by_level"), "passages")
-    said = said.select("scope", "id", "sent", "by_level", F.explode("passages").alias("p"))
-    deeper = F.try_element_at("by_level", F.col("p.level") + 1)
+    said = messages.select("scope", "id", "sent", F.map_from_entries(at_level).alias("by_level"), "passages", "single_lines")
+    parts = [F.transform(name, lambda p: F.struct(p["level"].alias("level"), p["hash"].alias("hash"), F.lit(whole).alias("whole"))) for name, whole in (("passages", 1), ("single_lines", 0))]
+    said = said.select("scope", "id", "sent", "by_level", F.explode(F.concat(*parts)).alias("p"))
+    deeper = F.when(F.col("p.whole") == 1, F.try_element_at("by_level", F.col("p.level") + 1))
     keys = F.array(F.col("p.hash"), F.concat("p.hash", deeper))
-    keyed = said.select("scope", "id", "sent", "p.level", F.posexplode(keys).alias("agreed", "key")).where(F.col("key").isNotNull())
+    keyed = said.select("scope", "id", "sent", "p.level", "p.whole", F.posexplode(keys).alias("agreed", "key")).where(F.col("key").isNotNull())
     return keyed.withColumn("key", F.unhex(F.md5("key")))
 
 
@@ -85,17 +106,18 @@ def latest_said(keyed: DataFrame) -> DataFrame:
 def reply_links(messages: DataFrame) -> DataFrame:
     """``scope, id, parent`` for every message that quotes an earlier one of its scope.
 
-    ``messages`` has ``scope, id, sent, passages``. A quote belongs to the
+    ``messages`` has ``scope, id, sent, passages, single_lines``. A quote belongs to the
     latest earlier message that said it, if possible to one that itself quoted
     what stands one level deeper. Of the messages quoted, the least nested is
-    the one answered, then the one with most passages that agree so, then with
-    most passages quoted, then the latest.
+    the one answered, then one that is quoted whole, then the one with most
+    passages that agree so, then with most passages and lines quoted, then the
+    latest.
     """
     keyed = passage_keys(messages.where(F.col("scope").isNotNull() & F.col("sent").isNotNull()))
     votes = latest_said(keyed).groupBy("scope", "id", "origin").agg(
-        F.min("level").alias("level"), F.sum("agreed").alias("agreed"), F.count(F.lit(1)).alias("passages")
+        F.min("level").alias("level"), F.max("whole").alias("whole"), F.sum("agreed").alias("agreed"), F.count(F.lit(1)).alias("passages")
     )
-    best = F.max(F.struct(-F.col("level"), "agreed", "passages", "origin.sent", F.col("origin.id").alias("parent")))
+    best = F.max(F.struct(-F.col("level"), "whole", "agreed", "passages", "origin.sent", F.col("origin.id").alias("parent")))
     return votes.groupBy("scope", "id").agg(best.alias("best")).select("scope", "id", "best.parent")
 
 
@@ -121,20 +143,25 @@ def reply_conversations(
     Links are sought within ``scope_col`` (a mailbox, list or forum), and only
     to messages sent earlier. Adds ``conversation`` (id of its first message),
     ``reply_to`` (null for that one) and ``depth`` (replies since); the text
-    loses its quoted lines. Sorted by conversation, depth and time sent. A null
+    loses its quoted lines and the line that names who is quoted. Sorted by conversation, depth and time sent. A null
     text stays null and quotes nothing. Messages with a null scope, id or time
-    stand alone. Ids should be unique in their scope; messages repeated under
-    one id are linked alike. Columns named like a result are replaced.
+    stand alone. Messages repeated under one id are one message, sent when the
+    first of them was. Columns named like a result are replaced.
     """
     text = messages[text_col].cast("string")
     lines, levels = quote_levels(text)
     rows = packed(messages, messages[scope_col].alias("scope"), messages[id_col].alias("id"), messages[sent_col].alias("sent"), lines.alias("lines"), levels.alias("levels"))
     # Written once, for else the lines would be parsed again for every use of one.
     rows = written(rows, "quote-levels")
-    parsed = rows.select("scope", "id", "sent", passages(F.col("lines"), F.col("levels")).alias("passages"))
-    links = written(reply_links(parsed.where(F.col("id").isNotNull())), "reply-links")
+    parsed = rows.select("scope", "id", "sent", *[parts(F.col("lines"), F.col("levels")).alias(parts.__name__) for parts in (passages, single_lines)])
+    # Were a message sent at several times, replies could lead back to themselves.
+    times = rows.where(F.col("id").isNotNull()).groupBy("scope", "id").agg(F.min("sent").alias("first"), F.max("sent").alias("last"))
+    again = written(times.where(F.col("first") < F.col("last")).select("scope", "id", "first"), "repeated-messages")
+    parsed = parsed.where(F.col("id").isNotNull()).join(again, ["scope", "id"], "left").withColumn("sent", F.coalesce("first", "sent"))
+    links = written(reply_links(parsed), "reply-links")
     placed = conversation_roots(links).join(links, ["scope", "id"])
-    own = F.filter(F.arrays_zip("lines", "levels"), lambda x: x["levels"] == 0)
+    names_quoted = lambda x, i: x["lines"].rlike(ATTRIBUTION) & (F.coalesce(F.get("levels", i + 1), F.lit(0)) > 0)
+    own = F.filter(F.arrays_zip("lines", "levels"), lambda x, i: (x["levels"] == 0) & ~names_quoted(x, i))
     own_text = F.when(F.col("lines").isNotNull(), F.trim(F.array_join(F.transform(own, lambda x: x["lines"]), "\n"), F.lit(" \n")))
     ordered = rows.join(placed, ["scope", "id"], "left").select(
         "_row", "sent", own_text.alias("own"), F.coalesce("root", "id").alias("root"), "parent", F.coalesce("depth", F.lit(0)).alias("depth")

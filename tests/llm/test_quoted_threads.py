@@ -1,5 +1,7 @@
 """Conversations rebuilt from quotes. All messages are made up for the test."""
 
+import random
+
 from punctuality.llm.quoted_threads import reply_conversations
 
 SCHEMA = "message_id string, mailbox string, sent long, text string, depth string"
@@ -59,3 +61,44 @@ def test_long_chain_and_empty_table(spark):
     found = reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.message_id, r.conversation, r.depth, r.text) for r in found] == [(str(i), "0", i, f"message {i}") for i in range(40)]
     assert reply_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_parts_of_a_message_are_found(spark):
+    rows = [
+        ("a", "m", 1, "Shall we meet on Monday?\n\nThe room is booked.\nBring the plans.", None),
+        ("x", "m", 2, "Another matter.\nThe room is cold.", None),
+        ("b", "m", 3, "On Sunday, Ann wrote:\n> The room is booked.\nWhich one?", None),
+        ("c", "m", 4, "> Shall we meet on Monday?\nYes.\n> Bring the plans.\nI will.", None),
+        ("d", "m", 5, "On Tuesday, Bob wrote:\n> Which one?\nThe large one. She wrote:\nsee you", None),
+        ("e", "m", 6, "Good.\n> I will.", None),
+    ]
+    found = {r.message_id: (r.reply_to, r.text) for r in reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: parent for i, (parent, _) in found.items()} == {"a": None, "x": None, "b": "a", "c": "a", "d": "b", "e": "c"}
+    assert found["b"][1] == "Which one?" and found["d"][1] == "The large one. She wrote:\nsee you"
+
+
+def test_one_id_at_several_times(spark):
+    rows = [
+        ("a", "m", 1, "First question", None),
+        ("b", "m", 2, "An answer\n> First question", None),
+        ("a", "m", 3, "First question, sent again\n> An answer", None),
+        ("a", "m", 3, "First question, sent again\n> An answer", None),
+    ]
+    found = reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.message_id, r.conversation, r.reply_to) for r in found if r.message_id == "b") == [("b", "a", "a")]
+    assert [(r.conversation, r.reply_to) for r in found if r.message_id == "a"] == [("a", None)] * 3
+
+
+def test_links_match_a_search_through_all_messages(spark):
+    """Every message has lines of its own and quotes some of an earlier one's."""
+    rng = random.Random(9)
+    said, rows, want = {}, [], {}
+    for i in range(150):
+        own = [f"line {i} {n} {rng.randrange(10**6)}" for n in range(rng.randint(1, 5))]
+        quoted = rng.randrange(i) if i and rng.random() < 0.8 else None
+        part = [] if quoted is None else sorted(rng.sample(range(len(said[quoted])), rng.randint(1, len(said[quoted]))))
+        text = [*own, *(f"> {said[quoted][n]}" for n in part)]
+        said[i], want[str(i)] = own, None if quoted is None else str(quoted)
+        rows.append((str(i), "m", i, "\n".join(text), None))
+    found = {r.message_id: r.reply_to for r in reply_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == want
