@@ -22,23 +22,41 @@ from punctuality.sources.locations import run_dir
 
 # A text whose best language is less likely than this is in none of the learned ones.
 MIN_LANGUAGE_SCORE = 0.4
+# Benchmark items with fewer words, such as "Yes", say nothing about where a document comes from.
+MIN_ITEM_WORDS = 5
+
+
+class NoLabelledDocumentsError(ValueError):
+    """No document says what language it is in, so no language can be learned."""
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are written in one of the labelled languages."""
+    """Documents that are written in one of the labelled languages.
+
+    Null texts and texts without letters have no language and go. Documents
+    of which none is labelled are an error, for they would all go.
+    """
+    if docs.where(F.col("lang").isNotNull()).isEmpty() and not docs.isEmpty():
+        raise NoLabelledDocumentsError("label some documents in the column lang")
     found = identify_languages(docs, train_labeller(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates: the one with the smallest id.
+
+    Null and empty texts are one group. A document with a null id stays only if
+    no other of its group has an id.
+    """
     return without_near_duplicates(docs)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no window of words with a benchmark item."""
-    return without_contamination(docs, read(spark, tables_dir, "benchmark"))
+    """Documents that share no window of words with a benchmark item of ``MIN_ITEM_WORDS`` or more."""
+    items = read(spark, tables_dir, "benchmark")
+    words = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+"))
+    return without_contamination(docs, items.where(words >= MIN_ITEM_WORDS))
 
 
 def in_target_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
