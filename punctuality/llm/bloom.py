@@ -1,7 +1,9 @@
 """Blocked Bloom filters as small tables, built and asked with Spark expressions.
 
 Every key has one block of 256 bits and sets eight of them, so asking about a
-key reads one row of the filter. A filter of bounded size is broadcast.
+key reads one row of the filter. A filter is broadcast, so it never takes more
+than a fixed number of blocks. With more keys than those are made for it lets
+more others pass, but the rows to be asked stay where they are.
 """
 
 from __future__ import annotations
@@ -11,13 +13,13 @@ from pyspark.sql import functions as F
 
 BITS_PER_KEY = 12
 BLOCK_WORDS = 4
-# A filter of this many blocks takes 10 MB and holds 4 million keys.
-BROADCAST_BLOCKS = 200_000
+# The largest filter takes 10 MB and is made for 4 million keys.
+MOST_BLOCKS = 200_000
 _WORDS = [f"_w{i}" for i in range(BLOCK_WORDS)]
 
 
 def blocks_for(keys: int) -> int:
-    return keys * BITS_PER_KEY // (64 * BLOCK_WORDS) + 1
+    return min(keys * BITS_PER_KEY // (64 * BLOCK_WORDS) + 1, MOST_BLOCKS)
 
 
 def _bits(key: Column) -> list[Column]:
@@ -44,5 +46,4 @@ def asked(rows: DataFrame, key: str, bloom: DataFrame, blocks: int) -> DataFrame
     for word, bits in zip(_WORDS, _bits(F.col(key))):
         listed &= F.col(word).bitwiseAND(bits) == bits
     placed = rows.withColumn("_block", _block(F.col(key), blocks))
-    side = F.broadcast(bloom) if blocks <= BROADCAST_BLOCKS else bloom
-    return placed.join(side, "_block", "left").withColumn("_listed", listed).drop("_block", *_WORDS)
+    return placed.join(F.broadcast(bloom), "_block", "left").withColumn("_listed", listed).drop("_block", *_WORDS)
