@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctuality.llm.arrow_text import text_slices
@@ -218,7 +218,10 @@ def collocations(
     while len(frequent) < FILTERED:
         frequent.append(frequent_buckets(count_runs(texts, frequent), min_count))
     phrases = phrase_counts(count_windows(texts, frequent), min_count)
-    found = written(scored(phrases, words.groupBy("lang").agg(F.sum("n").alias("n"))), "phrase-scores")
+    found = scored(phrases, words.groupBy("lang").agg(F.sum("n").alias("n")))
+    # Only phrases that may be among the first need their words; of equal ones all stay until they can be compared.
+    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))
+    found = written(found.withColumn("place", place).where(F.col("place") <= top).drop("place"), "phrase-scores")
     wanted = bitmap(found.select(F.explode("phrase").alias("key")), "key")
     spelled = (
         found.select("phrase", F.posexplode("phrase").alias("at", "key"))
