@@ -6,8 +6,9 @@ mean over all its bytes. The network is trained in numpy by backpropagation
 through time on a bounded sample of labelled documents, and its few kilobytes
 of weights are sent to the executors, which label whole texts.
 
-Texts are read in pieces of a fixed number of bytes, side by side, each from a
-fresh state. So a long document costs no more a byte than a short one.
+Texts are read in pieces of a fixed number of bytes, side by side, so a long
+document costs no more a byte than a short one. Each direction begins some bytes
+outside a piece, and so knows at its edge what it would know without the cut.
 """
 
 from __future__ import annotations
@@ -25,13 +26,16 @@ from punctuality.llm.tables import TEXT, packed_with_text, read, text_column, un
 
 UNDETERMINED = "und"
 UNITS = 8
-PIECE_BYTES = 128
+PIECE_BYTES = 256
+# Bytes on each side of a piece that are read with it, but labelled with their own piece.
+CONTEXT_BYTES = 64
 LANES = 2048
 # The training sample: documents of each language, and bytes of each of them.
 SAMPLE_DOCS = 400
 SAMPLE_BYTES = 1024
 TRAINING_STEPS = 300
 TRAINING_LANES = 128
+TRAINING_BYTES = 128
 SEED = 7
 
 
@@ -118,11 +122,11 @@ class ByteLabeller:
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1 if present else 0):
             drawn = rng.choice(present, lanes)
-            pieces = np.empty((PIECE_BYTES, lanes), np.int64)
+            pieces = np.empty((TRAINING_BYTES, lanes), np.int64)
             for lane, c in enumerate(drawn):
                 text = of[c][rng.integers(len(of[c]))]
-                at = rng.integers(max(1, len(text) - PIECE_BYTES + 1))
-                pieces[:, lane] = np.resize(text[at : at + PIECE_BYTES], PIECE_BYTES)
+                at = rng.integers(max(1, len(text) - TRAINING_BYTES + 1))
+                pieces[:, lane] = np.resize(text[at : at + TRAINING_BYTES], TRAINING_BYTES)
             rate = 0.02 * (1 - step / (steps + 1))
             for k, g in self._gradients(pieces, drawn).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
@@ -136,31 +140,44 @@ class ByteLabeller:
         of = np.repeat(np.arange(len(sizes)), counts)
         starts = offsets[of] + PIECE_BYTES * (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts))
         lengths = np.minimum(PIECE_BYTES, offsets[of + 1] - starts)
+        reach = np.minimum(PIECE_BYTES + CONTEXT_BYTES, offsets[of + 1] - starts)
         total = np.zeros((len(sizes), len(self.languages)))
-        longest_first = np.argsort(-lengths, kind="stable")
+        longest_first = np.argsort(-reach, kind="stable")
         for first in range(0, len(of), LANES):
             at = longest_first[first : first + LANES]
-            summed = self._lanes(data, starts[at], lengths[at])
+            summed = self._lanes(data, starts[at], lengths[at], reach[at], starts[at] == offsets[of[at]])
             for c, row in enumerate(summed):
                 total[:, c] += np.bincount(of[at], row, len(sizes))
         return total / np.maximum(sizes, 1)[:, None]
 
-    def _lanes(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Sum of the probabilities at all bytes of each piece; pieces come longest first."""
-        steps, lanes = int(lengths[0]), len(starts)
-        running = np.searchsorted(-lengths, -np.arange(steps), side="left")  # lanes with a byte at each step
-        pieces = data[np.minimum(starts[:, None] + np.arange(steps), len(data) - 1)].T.astype(np.intp)
+    def _lanes(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, reach: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Sum of the probabilities at all bytes of each piece.
+
+        The way back begins ``reach`` bytes after a piece's start, the way there
+        ``CONTEXT_BYTES`` before it, or at it if the piece ``opens`` its text.
+        Pieces come in falling order of ``reach``.
+        """
+        steps, lanes = int(reach[0]), len(starts)
+        running = np.searchsorted(-reach, -np.arange(steps), side="left")  # lanes with a byte at each step
+        labelled = np.searchsorted(-lengths, -np.arange(steps), side="left")
+        places = starts[:, None] + np.arange(-CONTEXT_BYTES, steps)
+        pieces = data[np.clip(places, 0, len(data) - 1)].T.astype(np.intp)
+        before, pieces = pieces[:CONTEXT_BYTES], pieces[CONTEXT_BYTES:]
         forward, h = [], np.zeros((self.units, lanes), np.float32)
-        for t in range(steps):
-            h = self._step("f", pieces[t, : running[t]], h[:, : running[t]])[0]
+        for x in before if not opens.all() else ():
+            h = self._step("f", x, h)[0]
+        h[:, opens] = 0
+        for t in range(int(lengths[0])):
+            h = self._step("f", pieces[t, : labelled[t]], h[:, : labelled[t]])[0]
             forward.append(h)
         total = np.zeros((len(self.languages), lanes), np.float32)
         h = np.zeros((self.units, 0), np.float32)
         for t in range(steps - 1, -1, -1):
-            if (new := running[t] - h.shape[1]) > 0:  # pieces that end here start their way back
+            if (new := running[t] - h.shape[1]) > 0:  # pieces whose reach ends here start their way back
                 h = np.concatenate((h, np.zeros((self.units, new), np.float32)), axis=1)
             h = self._step("b", pieces[t, : running[t]], h)[0]
-            total[:, : running[t]] += self._scores(forward[t], h)
+            if labelled[t]:
+                total[:, : labelled[t]] += self._scores(forward[t], h[:, : labelled[t]])
         return total
 
 

@@ -8,6 +8,9 @@ from punctuality.llm.language_id import ByteLabeller, held_out_languages, identi
 from tests.conftest import sf_dir
 from tests.llm.texts import SCHEMA, odd_documents
 
+# How far a text's probabilities may move because it is read in pieces.
+TOLERANCE = 0.005
+
 
 def test_gradients_match_differences():
     model = ByteLabeller(["x", "y", "z"], units=3)
@@ -49,6 +52,28 @@ def test_pieces_of_unequal_length_are_read_alone():
         assert abs(row.sum() - (len(text) > 0)) < 1e-5
 
 
+def uncut(model, text):
+    """The mean probabilities of a text that is read in one go."""
+    forward, h = [], np.zeros((model.units, 1), np.float32)
+    for x in text:
+        h = model._step("f", np.array([x]), h)[0]
+        forward.append(h)
+    total, h = 0, np.zeros((model.units, 1), np.float32)
+    for x, there in zip(text[::-1], forward[::-1]):
+        h = model._step("b", np.array([x]), h)[0]
+        total += model._scores(there, h)[:, 0]
+    return total / len(text)
+
+
+def test_labels_do_not_depend_on_where_pieces_begin(spark):
+    docs = spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet")
+    model = train_labeller(docs)
+    texts = [r.text.encode() for r in docs.where("length(text) > 600").orderBy("doc_id").limit(40).collect()]
+    for text in texts:
+        read = np.frombuffer(text, np.uint8)
+        assert np.abs(model.probabilities(read, np.array([0, len(read)]))[0] - uncut(model, read)).max() < TOLERANCE
+
+
 def test_accuracy_on_held_out_documents(spark):
     docs = spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet")
     found = held_out_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
