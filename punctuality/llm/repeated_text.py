@@ -6,11 +6,12 @@ so the search first narrows down where repeats can be:
 
 1. Each window of ``length`` bytes chooses an anchor, the 40 bytes in it with
    the smallest hash. Equal windows choose equal anchors, so a window whose
-   anchor occurs once is unique. Neighbouring windows with one anchor form a
-   stretch, a few for every ``length`` bytes.
+   anchor occurs once is unique. Neighbouring windows with equal anchors form a
+   stretch, a few for every ``length`` bytes. Where a text repeats itself at
+   once, as in a rule of dashes, a stretch holds its anchor several times.
 2. Stretches that occur twice as a whole are repeated, every byte of them.
-3. The rest, different stretches around a common anchor, are where repeats
-   begin and end. They are dealt into shards by anchor. Each shard sorts its
+3. The rest, different stretches around a common anchor and those that hold
+   theirs several times, are where repeats begin and end. They are dealt into shards by anchor. Each shard sorts its
    suffixes, and common prefixes of neighbours tell which windows repeat.
 4. An anchor with very many different stretches is spread over several shards.
    Each of those also gives out the digests of its distinct windows, and a
@@ -37,6 +38,10 @@ ANCHOR_BYTES = 40
 # Stretches of one anchor that a shard may hold, and bytes that are sorted at once.
 SHARD_STRETCHES = 2048
 SHARD_BYTES = 1 << 20
+# Windows of the longest stretch. Only text that repeats itself at once has such long ones.
+STRETCH_WINDOWS = 1024
+# The most keys that can each have more than their share of all rows.
+LARGE_KEYS = 1000
 # Bytes that are hashed at once, few enough for the processor's cache.
 BLOCK_BYTES = 1 << 16
 # Never part of UTF-8, so no match crosses it.
@@ -44,10 +49,11 @@ SEPARATOR = 0xFF
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor in the texts ``data[offsets[i]:offsets[i + 1]]``.
+    """Runs of windows with equal anchors in the texts ``data[offsets[i]:offsets[i + 1]]``.
 
     Returns the text of each run, its first and its last window's start in that
-    text, and the hashes of the anchor and of all bytes of the run.
+    text, the hashes of the anchor and of all bytes of the run, and whether the
+    run holds its anchor at several places.
     """
     width = length - anchor_bytes + 1
     found = []
@@ -66,24 +72,40 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes:
         windows, anchors, text = windows[inside], anchors[inside], text[inside]
         if not len(windows):
             continue
-        new = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]))))
-        first, last, text = windows[new], windows[np.concatenate((new[1:], [len(windows)])) - 1], text[new]
+        anchor = hashes[anchors]
+        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
+        places = np.arange(len(windows))
+        new = np.flatnonzero((places - np.maximum.accumulate(np.where(new, places, 0))) % STRETCH_WINDOWS == 0)
+        end = np.concatenate((new[1:], [len(windows)])) - 1
+        first, last, text = windows[new], windows[end], text[new]
         whole = range_hashes(part, first, last + length, OTHER_STEP)
-        found.append((text, first + begin - offsets[text], last + begin - offsets[text], hashes[anchors[new]], whole))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, t) for t in (int, int, int, "u8", "u8"))
+        found.append((text, first + begin - offsets[text], last + begin - offsets[text], anchor[new], whole, anchors[new] != anchors[end]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, t) for t in (int, int, int, "u8", "u8", bool))
 
 
 def _all_stretches(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
-    """``key, first, last, anchor, whole`` of all stretches of ``key, text``."""
+    """``key, first, last, anchor, whole, several`` of all stretches of ``key, text``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                text, first, last, anchor, whole = stretches(data, offsets, length, anchor_bytes)
-                columns = [batch.column(0).slice(row, end - row).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (first, last, anchor, whole))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "first", "last", "anchor", "whole"])
+                text, *numbers, several = stretches(data, offsets, length, anchor_bytes)
+                columns = [batch.column(0).slice(row, end - row).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in numbers), pa.array(several)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "first", "last", "anchor", "whole", "several"])
 
-    return texts.mapInArrow(scan, "key binary, first long, last long, anchor long, whole long")
+    return texts.mapInArrow(scan, "key binary, first long, last long, anchor long, whole long, several boolean")
+
+
+def _joined_evenly(rows: DataFrame, counts: DataFrame, on: list[str], how: str) -> DataFrame:
+    """``rows`` joined to ``counts``, which holds the number ``n`` of rows of each key.
+
+    Keys that have more than a share of all rows are broadcast, so that no task
+    gets all rows of such a key. There are never more than ``LARGE_KEYS``.
+    """
+    large = F.col("n") > rows.count() / LARGE_KEYS
+    hot = F.broadcast(counts.where(large))
+    rest = rows.join(hot, on, "left_anti").join(counts.where(~large), on, how)
+    return rows.join(hot, on, how).unionByName(rest)
 
 
 def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,19 +191,22 @@ def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor_bytes: i
     ``key`` is a digest of the text, so equal texts have one key.
     """
     found = _all_stretches(texts, length, anchor_bytes)
-    common = written(found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "common-anchors")
+    times = F.sum(F.when(F.col("several"), 2).otherwise(1))
+    common = written(found.groupBy("anchor").agg(times.alias("times")).where(F.col("times") > 1).select("anchor"), "common-anchors")
     blocks = blocks_for(common.count())
     found = asked(found, "anchor", bloom_filter(common, "anchor", blocks), blocks).where("_listed").drop("_listed")
     found = written(found, "stretches")
 
     place = F.struct("key", "first", "last")
-    variants = written(found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "stretch-variants")
-    whole = found.join(variants.where(F.col("n") > 1), ["anchor", "whole"], "left_semi")
+    variants = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at"), F.first("several").alias("several"))
+    variants = written(variants, "stretch-variants")
+    whole = _joined_evenly(found, variants.where(F.col("n") > 1), ["anchor", "whole"], "left_semi")
     spans = whole.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    several = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") > 1)
-    shards = F.ceil(F.col("variants") / shard_stretches)
-    unclear = variants.join(several, "anchor").select(
+    unsettled = F.max(F.col("several") & (F.col("n") == 1))
+    mixed = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), unsettled.alias("unsettled")).where((F.col("n") > 1) | F.col("unsettled"))
+    shards = F.ceil(F.col("n") / shard_stretches)
+    unclear = _joined_evenly(variants.drop("n"), written(mixed.drop("unsettled"), "mixed-anchors"), ["anchor"], "inner").select(
         F.xxhash64("anchor", F.pmod(F.xxhash64("whole"), shards)).alias("shard"), "at.key", "at.first", "at.last", (shards > 1).alias("spread")
     )
     places = written(unclear.groupBy("key").agg(F.collect_list(F.struct("shard", "first", "last", "spread")).alias("places")), "unclear-stretches")

@@ -1,12 +1,13 @@
 """Repeated strings against a dictionary of all windows."""
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from punctuality.llm.repeated_text import remove_repeats
+from punctuality.llm.repeated_text import remove_repeats, remove_repeats_job, stretches
 from punctuality.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.texts import SCHEMA, odd_documents, prose
 
@@ -41,7 +42,7 @@ def test_matches_all_windows(spark, shard_stretches):
     rows = [r for r in odd_documents() if len(r[1] or "") < 50_000]
     passage = prose(rng, 30)
     extra = [f"{prose(rng, rng.randint(0, 9))} {passage[rng.randint(0, 20) : rng.randint(60, 200)]}{prose(rng, 5)}" for _ in range(60)]
-    extra += ["ab" * 200, "x" * 90, "x" * 41, "x" * 40, passage * 3]
+    extra += ["ab" * 200, "x" * 90, "x" * 41, "x" * 40, passage * 3, "-" * 3000 + "a", "=+" * 700 + "b", "b" + "=+" * 650, "q" * 41, "r" * 40]
     rows += [(1000 + i, t, None, None, None, "own", i) for i, t in enumerate(extra)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = remove_repeats(docs, length=40, anchor_bytes=12, shard_stretches=shard_stretches)
@@ -51,5 +52,23 @@ def test_matches_all_windows(spark, shard_stretches):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_uniform_text_has_few_stretches():
+    for unit in (b"-", b"=+", b"0123456789"):
+        data = np.frombuffer(unit * (1_000_000 // len(unit)), np.uint8)
+        assert len(stretches(data, np.array([0, len(data)]), 200, 40)[0]) < 1_200
+
+
+def test_default_length_and_digests(spark, tmp_path):
+    """Passages just below, at and above the shortest that is removed, beside runs of one pattern."""
+    rng = random.Random(4)
+    passage = prose(rng, 100)
+    texts = [f"{prose(rng, 40)}|{passage[at : at + size]}|{prose(rng, 40)}" for size in (198, 199, 200, 201, 350) for at in (0, 3)]
+    texts += ["-" * 100_000, "-" * 70_000 + prose(rng, 50), "ab" * 120, "z" * 200, "w" * 201, "", None, texts[0]]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, i) for i, t in enumerate(texts)], SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = [(i, *x[:3], hashlib.sha256(x[3]).hexdigest()) for i, x in enumerate(plain([(t or "").encode() for t in texts], 200))]
+    assert sorted(tuple(r) for r in remove_repeats_job(spark, str(tmp_path)).collect()) == want
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
