@@ -38,8 +38,8 @@ ANCHOR_BYTES = 40
 # Stretches of one anchor that a shard may hold, and bytes that are sorted at once.
 SHARD_STRETCHES = 2048
 SHARD_BYTES = 1 << 20
-# Windows of the longest stretch. Only text that repeats itself at once has such long ones.
-STRETCH_WINDOWS = 1024
+# Longer stretches, which only text that repeats itself at once has, are cut after so many windows.
+STRETCH_WINDOWS = 256
 # The most keys that can each have more than their share of all rows.
 LARGE_KEYS = 1000
 # Bytes that are hashed at once, few enough for the processor's cache.
@@ -72,14 +72,16 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes:
         windows, anchors, text = windows[inside], anchors[inside], text[inside]
         if not len(windows):
             continue
-        anchor = hashes[anchors]
-        new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
-        places = np.arange(len(windows))
-        new = np.flatnonzero((places - np.maximum.accumulate(np.where(new, places, 0))) % STRETCH_WINDOWS == 0)
+        moved = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]))))
+        anchor, of = hashes[anchors[moved]], text[moved]
+        other = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (of[1:] != of[:-1])))
+        part_of_run = (moved - np.maximum.accumulate(np.where(other, moved, 0))) // STRETCH_WINDOWS
+        other[1:] |= part_of_run[1:] != part_of_run[:-1]
+        new, anchor = moved[other], anchor[other]
         end = np.concatenate((new[1:], [len(windows)])) - 1
         first, last, text = windows[new], windows[end], text[new]
         whole = range_hashes(part, first, last + length, OTHER_STEP)
-        found.append((text, first + begin - offsets[text], last + begin - offsets[text], anchor[new], whole, anchors[new] != anchors[end]))
+        found.append((text, first + begin - offsets[text], last + begin - offsets[text], anchor, whole, anchors[new] != anchors[end]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, t) for t in (int, int, int, "u8", "u8", bool))
 
 

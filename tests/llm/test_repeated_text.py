@@ -52,10 +52,12 @@ def test_matches_all_windows(spark, shard_stretches):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_uniform_text_has_few_stretches():
+def test_uniform_text_has_fewer_stretches_than_random_text():
+    data = np.random.default_rng(0).integers(0, 256, 1_000_000).astype(np.uint8)
+    usual = len(stretches(data, np.array([0, len(data)]), 200, 40)[0])
     for unit in (b"-", b"=+", b"0123456789"):
         data = np.frombuffer(unit * (1_000_000 // len(unit)), np.uint8)
-        assert len(stretches(data, np.array([0, len(data)]), 200, 40)[0]) < 1_200
+        assert len(stretches(data, np.array([0, len(data)]), 200, 40)[0]) < usual / 2
 
 
 def test_default_length_and_digests(spark, tmp_path):
