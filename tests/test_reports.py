@@ -108,3 +108,38 @@ def test_hourly_profile_of_known_clock_times(spark):
     legs = spark.createDataFrame([(*r, 0.0, 0.0) for r in rows], "CRSDepTime string, ArrDelay double, Cancelled double, Diverted double")
     got = sorted(tuple(r) for r in reports.hourly_delay_profile(legs).select("hour", "legs", "avg_arr_delay", "late_share").collect())
     assert got == [(0, 2, 15.0, 0.5), (9, 1, 5.0, 0.0)]
+
+
+@pytest.fixture(scope="module")
+def few_legs(spark):
+    """Six made-up legs of one route: four completed, one cancelled, one diverted, and none in 2025."""
+    columns = ["AirlineCode", "FlightNumber", "Date", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay"]
+    rows = [
+        ("AA", "1", "2023-05-01", "QAA", "QBB", "0", "0", "10"),
+        ("AA", "1", "2023-05-09", "QAA", "QBB", "0", "0", "20"),
+        ("AA", "1", "2024-05-01", "QAA", "QBB", "0", "0", "45"),
+        ("BB", "7", "2024-06-02", "QAA", "QBB", "1", "0", None),
+        ("BB", "7", "2024-06-03", "QAA", "QBB", "0", "1", None),
+        ("BB", "7", "2026-01-01", "QAA", "QBB", "0", "0", "0"),
+    ]
+    types = read_flight_legs(spark, sf_dir("sf0.001")).schema
+    legs = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    return legs.select(*[F.col(c).cast(types[c].dataType).alias(c) for c in columns])
+
+
+def test_route_summary_by_hand(few_legs):
+    assert [tuple(r) for r in reports.route_summary(few_legs).collect()] == [("QAA", "QBB", 6, 1, 1, 18.75, 0.5, 2)]
+
+
+def test_yearly_trend_compares_neighbouring_years_only(few_legs):
+    found = sorted(tuple(r)[2:] for r in reports.route_yearly_trend(few_legs).collect())
+    assert found == [(2023, 2, 15.0, None), (2024, 1, 45.0, 30.0), (2026, 1, 0.0, None)]
+
+
+def test_carrier_months_by_hand(few_legs):
+    assert sorted(tuple(r) for r in reports.carrier_month_performance(few_legs).collect()) == [
+        ("AA", 2023, 5, 2, 0, 0, 15.0, 0.5),
+        ("AA", 2024, 5, 1, 0, 0, 45.0, 1.0),
+        ("BB", 2024, 6, 2, 1, 1, None, None),
+        ("BB", 2026, 1, 1, 0, 0, 0.0, 0.0),
+    ]
