@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
 from punctuality.plans import quality
+from punctuality.sources.tables import read_flight_legs
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 
@@ -72,3 +74,32 @@ def test_clocks_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.clock_matches and row.actual_departure == dt.datetime(2021, 3, 14, 2, 35)
+
+
+def test_each_broken_rule_is_counted(spark):
+    """Made-up legs: a right one, and copies of it that each break the rules named beside them."""
+    right = {
+        "AirlineCode": "AA", "FlightNumber": "1", "Cancelled": 0, "Diverted": 0,
+        "DepDelay": 31, "DepDelayMinutes": 31, "DepDel15": 1, "DepartureDelayGroups": 2,
+        "ArrDelay": -20, "ArrDelayMinutes": 0, "ArrDel15": 0, "ArrivalDelayGroups": -2,
+    }
+    late = {"ArrDelay": 40, "ArrDelayMinutes": 40, "ArrDel15": 1, "ArrivalDelayGroups": 2, "CarrierDelay": 30}
+    broken = [
+        ({"DepDelayMinutes": 30}, ["dep_minutes"]),
+        ({"ArrDelayMinutes": -20}, ["arr_minutes"]),
+        ({"DepDel15": 0}, ["dep_del15"]),
+        ({"ArrDel15": None}, ["arr_del15"]),
+        ({"DepartureDelayGroups": 3}, ["dep_group"]),
+        ({"ArrivalDelayGroups": -1}, ["arr_group"]),
+        (late, ["causes_sum"]),
+        (late | {"WeatherDelay": 10}, []),
+        ({"Cancelled": 1}, ["cancelled_with_arrival"]),
+        ({"Diverted": None}, ["null_flag"]),
+        ({"FlightNumber": None, "Cancelled": None}, ["null_flight_code", "null_flag"]),
+    ]
+    schema = read_flight_legs(spark, sf_dir("sf0.001")).schema
+    rows = [[None if (right | change).get(c) is None else str((right | change)[c]) for c in schema.names] for change, _ in [({}, []), *broken]]
+    texts = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in schema.names))
+    legs = texts.select(*[texts[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    want = Counter(rule for _, rules in broken for rule in rules)
+    assert {r.rule: r.violations for r in quality.leg_consistency_check(legs).collect()} == {rule: want[rule] for rule in quality.RULES}
