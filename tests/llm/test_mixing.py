@@ -1,10 +1,11 @@
 """Poisson replication: counts, weights and odd rows."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from punctuality.llm.mixing import mix_sources, with_distribution
+from punctuality.llm.mixing import SEED, mix_sources, uniform, with_distribution
 from tests.llm.texts import SCHEMA, odd_documents
 
 
@@ -43,3 +44,33 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in rows} <= {r.doc_id for r in docs.collect()} and len(rows) > 20
     assert sorted(map(repr, rows)) == sorted(map(repr, mix_sources(docs, flatten=1.0).collect()))
     assert mix_sources(docs.where("false")).collect() == []
+
+
+def test_copies_match_inversion_one_by_one(spark):
+    """One small source among large ones, so that its documents are repeated often."""
+    docs = spark.range(3_000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int") % 50).alias("text"), F.when(F.col("id") < 5, "rare").when(F.col("id") % 3 > 0, "web").alias("source")
+    )
+    key = F.xxhash64("doc_id", F.xxhash64("text"), F.lit(SEED))
+    rows = docs.select("doc_id", "text", "source", F.array(*[uniform(key, F.lit(i)) for i in range(1, 9)]).alias("chances")).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.source] += len(r.text.encode()) + 1
+    scale = sum(sizes.values()) / sum(math.sqrt(n) for n in sizes.values())
+    want = {}
+    for r in rows:
+        rate = scale / math.sqrt(sizes[r.source])
+        draws = max(1, math.ceil(rate / 64))
+        copies = 0
+        for chance in r.chances[:draws]:
+            p = below = math.exp(-rate / draws)
+            k = 0
+            while below <= chance:
+                k += 1
+                p *= rate / draws / k
+                below += p
+            copies += k
+        if copies:
+            want[r.doc_id] = copies
+    assert max(want.values()) > 10
+    assert {r.doc_id: r["count"] for r in mix_sources(docs).groupBy("doc_id").count().collect()} == want
