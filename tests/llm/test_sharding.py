@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from punctuality.llm.sharding import shard_documents, shard_rows
+from punctuality.llm.mixing import uniform
+from punctuality.llm.sharding import SEED, SHARDS, shard_documents, shard_rows
 from tests.llm.texts import SCHEMA, odd_documents
 
 
@@ -54,3 +55,22 @@ def test_document_sizes(spark):
     docs = spark.createDataFrame([(1, "é", "s"), (2, None, None)], "doc_id long, text string, source string")
     rows = {r.doc_id: r for r in shard_documents(docs).collect()}
     assert (rows[1].size, rows[2].size, rows[2].text_crc32, rows[1].law, rows[1].grown_shard) == (18, 16, 0, "rows", None)
+
+
+def test_places_match_plain_sorting(spark):
+    """The usual number of shards, against ranks from lists that are sorted whole."""
+    source = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 == 0, F.concat(F.lit("s"), F.col("id") % 40))
+    docs = spark.range(2_015).select(F.col("id").alias("doc_id"), source.alias("source"))
+    chance = uniform(F.xxhash64("doc_id", F.xxhash64("doc_id", "source"), F.lit(SEED)), F.lit(1).cast("long"))
+    rows = docs.select("*", chance.alias("chance"), uniform(F.col("source"), F.lit(SEED)).alias("start")).collect()
+    fractions = []
+    for name in {r.source for r in rows}:
+        own = sorted((r for r in rows if r.source == name), key=lambda r: r.chance)
+        fractions += [((rank + r.start) / len(own), r.doc_id) for rank, r in enumerate(own)]
+    want, filled = {}, Counter()
+    for rank, (_, doc_id) in enumerate(sorted(fractions)):
+        shard = rank * SHARDS // len(rows)
+        want[doc_id] = (shard, filled[shard])
+        filled[shard] += 1
+    assert len(filled) == 40
+    assert {r.doc_id: (r.shard, r.slot) for r in shard_rows(docs, bucket_rows=50).collect()} == want
