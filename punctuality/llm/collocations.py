@@ -48,15 +48,18 @@ _KIND[list(b".,;:!?\n\v\f\r")] = 2
 
 
 class Words:
-    """The words of many texts: where they are, their keys, and which ones follow the word before in its piece."""
+    """The words of many texts: where they are, their keys, and which ones follow the word before in its piece.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
+    ``langs`` numbers the language of each text, and ``seeds`` sets the keys of every language apart.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, seeds: np.ndarray):
         self.data = _LOWER[np.insert(data, offsets[1:-1], ord("\n"))]
         kind = _KIND[self.data]
         edges = np.flatnonzero(np.diff(kind == 0, prepend=False, append=False))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.text = np.searchsorted(offsets[:-1] + np.arange(len(offsets) - 1), self.starts, side="right") - 1
-        self.keys = range_hashes(self.data, self.starts, self.ends) ^ seeds[self.text]
+        self.lang = langs[np.searchsorted(offsets[:-1] + np.arange(len(offsets) - 1), self.starts, side="right") - 1]
+        self.keys = range_hashes(self.data, self.starts, self.ends) ^ seeds[self.lang]
         piece = np.cumsum(kind == 2, dtype=np.int32)[self.starts]
         self.linked = piece[1:] == piece[:-1]
 
@@ -92,13 +95,12 @@ def _counted(texts: DataFrame, schema: str, count: Callable[[Words], tuple[np.nd
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             seeds = [hashlib.blake2b(name.encode(), digest_size=8).digest() for name in langs.dictionary.to_pylist()]
-            codes = langs.indices.to_numpy()
-            seeds = np.frombuffer(b"".join(seeds), np.uint64)[codes]
+            seeds = np.frombuffer(b"".join(seeds), np.uint64)
             for first, end, data, offsets in text_slices(batch.column(1)):
-                words = Words(data, offsets, seeds[first:end])
+                words = Words(data, offsets, langs.indices.to_numpy()[first:end], seeds)
                 if len(words.starts):
                     at, columns = count(words)
-                    lang = langs.dictionary.take(pa.array(codes[first:end][words.text[at]]))
+                    lang = langs.dictionary.take(pa.array(words.lang[at]))
                     yield pa.RecordBatch.from_arrays([lang, *columns], names)
 
     return texts.mapInArrow(run, schema)
@@ -107,14 +109,16 @@ def _counted(texts: DataFrame, schema: str, count: Callable[[Words], tuple[np.nd
 def count_runs(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
     """Occurrences ``n`` of the runs one word longer than the ``frequent`` ones, if those within are frequent.
 
-    Runs are told apart by 32 bits (``bucket``), which is enough to find the rare ones.
+    Runs are told apart by 32 bits (``bucket``), which is enough to find the rare ones. Those of
+    different languages stay apart, so that every language keeps its number of words.
     """
 
     def count(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
         keys, possible, _ = _runs(words, frequent)
         which = np.flatnonzero(possible)
-        buckets, at, n = np.unique(keys[which] >> np.uint64(32), return_index=True, return_counts=True)
-        return which[at], [pa.array(buckets.view(np.int64)), pa.array(n)]
+        buckets = keys[which] >> np.uint64(32) << np.uint64(32) | words.lang[which].astype(np.uint64)
+        buckets, at, n = np.unique(buckets, return_index=True, return_counts=True)
+        return which[at], [pa.array((buckets >> np.uint64(32)).view(np.int64)), pa.array(n)]
 
     return _counted(texts, "lang string, bucket long, n long", count)
 

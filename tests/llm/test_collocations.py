@@ -1,9 +1,11 @@
 """Phrase counts and scores against plain dictionaries."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from punctuality.llm import bitmaps, collocations as module
@@ -51,6 +53,18 @@ def test_matches_plain_counts(spark, monkeypatch, bits):
     assert len(got) > 200 and got == want
 
 
+def test_words_of_one_bucket_count_for_their_own_language(spark):
+    names = [f"w{i}" for i in range(150_000)]
+    seeds = [np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64) for lang in ("de", "en")]
+    text = " ".join(names).encode()
+    de, en = [module.Words(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.array([0]), seed).keys >> np.uint64(32) for seed in seeds]
+    _, of_de, of_en = np.intersect1d(de, en, return_indices=True)
+    assert len(of_de)
+    rows = [("de", f"{names[of_de[0]]} a b"), ("en", f"c {names[of_en[0]]}")]
+    found = module.count_runs(spark.createDataFrame(rows, "lang string, text string").coalesce(1), []).groupBy("lang").sum("n")
+    assert sorted(tuple(r) for r in found.collect()) == [("de", 3), ("en", 2)]
+
+
 def test_scores_past_64_bits_are_exact(spark):
     a, n, left, right = 3_000_000_000_001, 9_000_000_000_000_007, 3_000_000_000_011, 7_000_000_000_123
     row = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long")
