@@ -146,8 +146,11 @@ def month_coverage_stream(
     calendar = month_calendar(spark, first_month, last_month)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        months = calendar.join(batch, ["year", "month"], "left")
-        publish(months.select("year", "month", F.coalesce("n", F.lit(0)).cast("long").alias("number_of_flights")), result_path)
+        # An aggregate reads every row of the batch. A join may skip some, and a stream whose rows are not all read fails.
+        months = calendar.select("year", "month", F.lit(0).cast("long").alias("n"), F.lit(True).alias("listed"))
+        months = months.unionByName(batch.select("year", "month", "n", F.lit(False).alias("listed")))
+        months = months.groupBy("year", "month").agg(F.sum("n").alias("number_of_flights"), F.max("listed").alias("listed"))
+        publish(months.where("listed").drop("listed"), result_path)
 
     return start_stream(counts, "complete", checkpoint_dir, write, available_now)
 

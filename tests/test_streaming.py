@@ -66,3 +66,17 @@ def test_late_leg_joins_two_episodes(spark, tmp_path):
 
     assert leave("0800", "1000") == [(8, 8, 1), (10, 10, 1)]
     assert leave("0900") == [(8, 10, 3)]
+
+
+def test_months_without_legs_leave_no_part_of_the_stream_unread(spark, tmp_path):
+    source, result, checkpoint = (str(tmp_path / n) for n in ("source", "result", "checkpoint"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for legs in ([2, 5, 5], [5, 9]):
+            _deliver(spark, source, *legs)
+            jobs.month_coverage_stream(spark, source, result, checkpoint, "2024-04", "2024-05").awaitTermination()
+        found = jobs.read_published(spark, result).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(tuple(r) for r in found) == [(2024, 4, 0), (2024, 5, 3)]
