@@ -109,7 +109,8 @@ def parse_exports(lines: DataFrame, headers: DataFrame | None = None, files: int
         joined = data.join(F.broadcast(positions), "file_name", "left")
     else:
         joined = join_small(data, positions, "file_name", "left", HEADER_BROADCAST_LIMIT)
-    values = joined.withColumn("_fields", fields(F.col("line")))
+    # Filters stay above a generated column. Below it, one on the typed columns would split the line for each of them.
+    values = joined.select("*", F.explode(F.array(fields(F.col("line")))).alias("_fields"))
 
     typed: list[Column] = []
     problems: list[Column] = []

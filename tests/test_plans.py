@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from punctuality.plans import ranking, reports, steps
+from punctuality.sources import export_lines
 from tests.conftest import sf_dir
 
 
@@ -72,3 +73,16 @@ ROUTE_JOBS = [ranking.route_flight_delay_stats_job, steps.avg_arrival_delay_job,
 def test_route_filter_reaches_the_scan(spark, job):
     plan = job(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(Origin," in plan and "EqualTo(Dest," in plan, plan
+
+
+def test_bad_lines_are_found_with_one_split_of_each_line(spark):
+    """A filter on the parsed columns must not split the line again for every column."""
+    lines = spark.createDataFrame([], export_lines.LINES_SCHEMA)
+    headers = spark.createDataFrame([], export_lines.file_headers(lines).schema)
+    bad = export_lines.parse_exports(lines, headers, 1).where("bad").select("line")
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    assert plan.count("regexp_extract_all") == 1, plan
