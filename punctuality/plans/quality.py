@@ -77,9 +77,19 @@ def leg_consistency_check(legs: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(RULES)}, {pairs}) AS (rule, violations)")
 
 
+def _row_digest() -> list[Column]:
+    """128 bits that tell 31-column rows apart, a null from any value too; 0.0 and -0.0 are equal, as in a grouping."""
+    marked = [c for name in FLIGHT_COLUMN_NAMES for c in (F.col(name).isNull(), F.col(name))]
+    return [F.xxhash64(F.lit(half), *marked).alias(f"digest_{half}") for half in (1, 2)]
+
+
 def _row_counts(legs: DataFrame) -> DataFrame:
-    """Occurrences of every distinct 31-column row (nulls equal to nulls)."""
-    return legs.select(*FLIGHT_COLUMN_NAMES).groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    """Occurrences of every distinct 31-column row (nulls equal to nulls).
+
+    Nearly all rows are distinct, so a task holds a key for each row it reads.
+    A digest takes far less memory there than the row's 31 values.
+    """
+    return legs.groupBy(*_row_digest()).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_leg_summary(legs: DataFrame) -> DataFrame:

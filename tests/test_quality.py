@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from punctuality.plans import quality
+from punctuality.schema import FLIGHT_SCHEMA
 from punctuality.sources.tables import read_flight_legs
 from tests.conftest import assert_same_rows, duck, sf_dir
 
@@ -37,6 +38,17 @@ def test_dedup(spark, sf, scratch_dir):
     assert len(spark.read.parquet(path).columns) == 31
 
 
+def test_repeats_are_counted_by_a_short_key(spark):
+    def leg(**values):
+        return tuple(values.get(n) for n in FLIGHT_SCHEMA.names)
+
+    rows = [leg(), leg(), leg(DepDelay=0.0), leg(DepDelay=-0.0), leg(DepDelayMinutes=0.0), leg(Origin="A", Dest=""), leg(Origin="", Dest="A"), leg(Origin="A")]
+    found = quality.duplicate_leg_summary(spark.createDataFrame(rows, FLIGHT_SCHEMA))
+    assert tuple(found.first()) == (8, 6, 2, 2)
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("Origin" in line for line in shuffles)
+
+
 def test_rules_all_listed_on_clean_rows(spark):
     # A made-up, fully consistent leg.
     row = spark.createDataFrame(
