@@ -19,13 +19,13 @@ def text_of(batch: pa.RecordBatch, inside: str | None) -> pa.Array:
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole rows of about ``max_bytes``.
+    """Cut a string or binary column into runs of whole rows of about ``max_bytes``.
 
     Yields ``(first row, end row, bytes, offsets)``: row ``first + i`` holds
     ``bytes[offsets[i]:offsets[i + 1]]``. Null counts as empty. A longer row
     comes as a slice of its own.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)

@@ -13,9 +13,10 @@ so the search first narrows down where repeats can be:
 3. The rest, different stretches around a common anchor and those that hold
    theirs several times, are where repeats begin and end. They are dealt into shards by anchor. Each shard sorts its
    suffixes, and common prefixes of neighbours tell which windows repeat.
-4. An anchor with very many different stretches is spread over several shards.
-   Each of those also gives out the digests of its distinct windows, and a
-   window that several shards gave out is repeated too.
+4. Too many different stretches around one anchor, as many near copies have, do
+   not fit a shard. They are searched in the same way again, as texts of their
+   own and with longer anchors. Fewer stretches differ around a longer anchor,
+   and one as long as a window leaves hardly any difference.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from punctuality.llm.tables import read, unpacked, written
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 40
-# Stretches of one anchor that a shard may hold, and bytes that are sorted at once.
+# Different stretches of one anchor that a shard may hold, and bytes that are sorted at once.
 SHARD_STRETCHES = 2048
 SHARD_BYTES = 1 << 20
 # Longer stretches, which only text that repeats itself at once has, are cut after so many windows.
@@ -110,12 +111,8 @@ def _joined_evenly(rows: DataFrame, counts: DataFrame, on: list[str], how: str)
     return rows.join(hot, on, how).unionByName(rest)
 
 
-def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which windows of the contexts, one after the other, occur twice among them.
-
-    Returns that, which windows are the first of their equals, and the joined
-    contexts' window starts.
-    """
+def repeated_windows(contexts: list[bytes], length: int) -> np.ndarray:
+    """Which windows of the contexts, one after the other, occur twice among them."""
     joined = np.frombuffer(b"".join(c + bytes([SEPARATOR]) for c in contexts), np.uint8)
     sizes = np.array([len(c) + 1 for c in contexts])
     starts = np.cumsum(sizes) - sizes
@@ -123,23 +120,15 @@ def repeated_windows(contexts: list[bytes], length: int) -> tuple[np.ndarray, np
     like_before = common_prefixes(joined, order, starts, sizes, length) >= length
     repeated = np.zeros(len(joined), bool)
     repeated[order] = like_before | np.concatenate((like_before[1:], [False]))
-    distinct = np.ones(len(joined), bool)
-    distinct[order] = ~like_before
     counts = sizes - length
-    windows = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    return repeated[windows], distinct[windows], windows
+    return repeated[np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
 
 
 def _search_shards(contexts: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of ``shard, key, first, context, spread``: ``key, start, end`` of their bytes.
-
-    Rows with ``digest`` set are distinct windows of an anchor that is spread
-    over shards; they are not known to repeat yet.
-    """
-    schema = "key binary, start long, end long, digest long, check long"
+    """Repeated windows of ``shard, key, first, context``: ``key, start, end`` of their bytes."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        repeated, distinct, windows = repeated_windows([r[2] for r in rows], length)
+        repeated = repeated_windows([r[2] for r in rows], length)
         counts = np.array([len(r[2]) - length + 1 for r in rows])
         of = np.repeat(np.arange(len(rows)), counts)
         start = np.array([r[1] for r in rows])[of] + np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -148,20 +137,8 @@ def _search_shards(contexts: DataFrame, length: int) -> DataFrame:
         new = np.ones(len(hit), bool)
         new[1:] = (np.diff(hit) > 1) | (np.diff(of[hit]) > 0)
         first, last = hit[new], hit[np.flatnonzero(np.concatenate((new[1:], [True])))] if len(hit) else hit
-        spread = np.flatnonzero(distinct & np.array([r[3] for r in rows])[of])
-        joined = np.frombuffer(b"".join(r[2] + bytes([SEPARATOR]) for r in rows), np.uint8)
-        digests = [range_hashes(joined, windows[spread], windows[spread] + length, s).view(np.int64) for s in (OTHER_STEP, 0xA0761D6478BD642F)] if len(spread) else [np.empty(0, np.int64)] * 2
-        keys = pa.array([r[0] for r in rows], pa.binary())
-        none = pa.nulls(len(first), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([keys.take(pa.array(of[first])), keys.take(pa.array(of[spread]))]),
-                pa.array(np.concatenate((start[first], start[spread]))),
-                pa.array(np.concatenate((start[last] + length, start[spread] + length))),
-                *(pa.concat_arrays([none, pa.array(d)]) for d in digests),
-            ],
-            ["key", "start", "end", "digest", "check"],
-        )
+        keys = pa.array([r[0] for r in rows], pa.binary()).take(pa.array(of[first]))
+        return pa.RecordBatch.from_arrays([keys, pa.array(start[first]), pa.array(start[last] + length)], ["key", "start", "end"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, shard = [], 0, None
@@ -176,22 +153,36 @@ def _search_shards(contexts: DataFrame, length: int) -> DataFrame:
         if held:
             yield solve(held)
 
-    dealt = contexts.select("shard", "key", "first", "context", "spread").repartition("shard").sortWithinPartitions("shard")
-    return dealt.mapInArrow(search, schema)
+    dealt = contexts.select("shard", "key", "first", "context").repartition("shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(search, "key binary, start long, end long")
 
 
-def _merge_shards(windows: DataFrame) -> DataFrame:
-    """Spans of the windows ``key, start, end, digest, check`` whose digest another shard gave out too."""
+def _with_context(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``shard, key, first, last`` with ``context``, the bytes of those windows in the text ``key``."""
+    places = written(places.groupBy("key").agg(F.collect_list(F.struct("shard", "first", "last")).alias("places")), "unclear-stretches")
+    blocks = blocks_for(places.count())
+    near = asked(texts, "key", bloom_filter(places, "key", blocks), blocks).where("_listed")
+    near = near.groupBy("key").agg(F.first("text").cast("binary").alias("text")).join(places, "key")
 
-    shared = windows.groupBy("digest", "check").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return windows.join(shared, ["digest", "check"], "left_semi").select("key", "start", "end")
+    def cut(p: Column) -> Column:
+        context = F.col("text").substr((p["first"] + 1).cast("int"), (p["last"] - p["first"] + length).cast("int"))
+        return F.struct(p["shard"].alias("shard"), p["first"].alias("first"), p["last"].alias("last"), context.alias("context"))
 
+    return near.select("key", F.explode(F.transform("places", cut)).alias("c")).select("key", "c.*")
 
-def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor_bytes: int = ANCHOR_BYTES, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
-    """``key, spans`` for every text of ``key, text`` that holds a repeated string; spans may overlap.
 
-    ``key`` is a digest of the text, so equal texts have one key.
-    """
+def _search_crowded(contexts: DataFrame, length: int, anchor_bytes: int, shard_stretches: int) -> DataFrame:
+    """Like ``_search_shards``, for stretches too many for a shard: each is searched as a text of its own."""
+    place = [F.unhex(F.lpad(F.hex(c), 16, "0")) for c in ("first", "last")]
+    pieces = written(contexts.select(F.concat("key", *place).alias("key"), F.col("context").alias("text")), "crowded-stretches")
+    found = _spans(pieces, length, anchor_bytes, shard_stretches)
+    first = F.conv(F.hex(F.substring("key", -16, 8)), 16, 10).cast("long")
+    key = F.col("key").substr(F.lit(1), F.octet_length("key") - 16)
+    return found.select(key.alias("key"), (first + F.col("start")).alias("start"), (first + F.col("end")).alias("end"))
+
+
+def _spans(texts: DataFrame, length: int, anchor_bytes: int, shard_stretches: int) -> DataFrame:
+    """``key, start, end`` of repeated strings in ``key, text``; together they cover all."""
     found = _all_stretches(texts, length, anchor_bytes)
     times = F.sum(F.when(F.col("several"), 2).otherwise(1))
     common = written(found.groupBy("anchor").agg(times.alias("times")).where(F.col("times") > 1).select("anchor"), "common-anchors")
@@ -207,25 +198,27 @@ def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor_bytes: i
 
     unsettled = F.max(F.col("several") & (F.col("n") == 1))
     mixed = variants.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), unsettled.alias("unsettled")).where((F.col("n") > 1) | F.col("unsettled"))
-    shards = F.ceil(F.col("n") / shard_stretches)
-    unclear = _joined_evenly(variants.drop("n"), written(mixed.drop("unsettled"), "mixed-anchors"), ["anchor"], "inner").select(
-        F.xxhash64("anchor", F.pmod(F.xxhash64("whole"), shards)).alias("shard"), "at.key", "at.first", "at.last", (shards > 1).alias("spread")
-    )
-    places = written(unclear.groupBy("key").agg(F.collect_list(F.struct("shard", "first", "last", "spread")).alias("places")), "unclear-stretches")
-    blocks = blocks_for(places.count())
-    near = asked(texts, "key", bloom_filter(places, "key", blocks), blocks).where("_listed")
-    near = near.groupBy("key").agg(F.first("text").cast("binary").alias("text")).join(places, "key")
+    mixed = written(mixed.drop("unsettled"), "mixed-anchors")
+    # Stretches around an anchor as long as a window differ only in their number of windows.
+    crowded = (F.col("n") > shard_stretches) & F.lit(anchor_bytes < length)
 
-    def with_context(p: Column) -> Column:
-        context = F.col("text").substr((p["first"] + 1).cast("int"), (p["last"] - p["first"] + length).cast("int"))
-        return F.struct(p["shard"].alias("shard"), p["first"].alias("first"), p["spread"].alias("spread"), context.alias("context"))
-
-    cut = F.transform("places", with_context)
-    contexts = near.select("key", F.explode(cut).alias("c")).select("key", "c.*")
-    searched = written(_search_shards(contexts, length), "repeated-windows")
-    spans = spans.unionByName(searched.where(F.col("digest").isNull()).select("key", "start", "end"))
-    spans = spans.unionByName(_merge_shards(searched.where(F.col("digest").isNotNull())))
-    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    def contexts(anchors: DataFrame) -> DataFrame:
+        unclear = _joined_evenly(variants.drop("n"), anchors, ["anchor"], "inner")
+        return _with_context(unclear.select(F.col("anchor").alias("shard"), "at.key", "at.first", "at.last"), texts, length)
+
+    spans = spans.unionByName(written(_search_shards(contexts(mixed.where(~crowded)), length), "repeated-windows"))
+    crowds = mixed.where(crowded)
+    if crowds.isEmpty():
+        return spans
+    return spans.unionByName(_search_crowded(contexts(crowds), length, (anchor_bytes + length + 1) // 2, shard_stretches))
+
+
+def repeated_spans(texts: DataFrame, length: int = REPEAT_BYTES, anchor_bytes: int = ANCHOR_BYTES, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
+    """``key, spans`` for every text of ``key, text`` that holds a repeated string; spans may overlap.
+
+    ``key`` is a digest of the text, so equal texts have one key.
+    """
+    return _spans(texts, length, anchor_bytes, shard_stretches).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _without(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:

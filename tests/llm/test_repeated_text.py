@@ -7,8 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from punctuality.llm import repeated_text
 from punctuality.llm.repeated_text import remove_repeats, remove_repeats_job, stretches
 from punctuality.llm.suffix_array import common_prefixes, suffix_array
+from punctuality.llm.tables import written
 from tests.llm.texts import SCHEMA, odd_documents, prose
 
 
@@ -74,3 +76,26 @@ def test_default_length_and_digests(spark, tmp_path):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_crowded_near_copies_take_no_row_for_every_window(spark, monkeypatch):
+    """Copies with one changed word each, too many for a shard, make fewer rows in later steps than in the first."""
+    rng = random.Random(6)
+    words = prose(rng, 150).split(" ")
+    texts = []
+    for i in range(200):
+        at = rng.randrange(len(words))
+        texts.append(" ".join([*words[:at], f"changed{i}", *words[at + 1 :]]))
+    rows = {}
+
+    def counted(df, job):
+        table = written(df, job)
+        rows.setdefault(job, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_text, "written", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = remove_repeats(docs, shard_stretches=40)
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect())
+    assert got == [(i, *x) for i, x in enumerate(plain([t.encode() for t in texts], 200))]
+    assert max(max(n) for n in rows.values()) == rows["stretches"][0], rows
