@@ -23,7 +23,6 @@ from punctuality.functions.legs import (
     on_route,
 )
 from punctuality.functions.csv_fields import fields
-from punctuality.operators.numbering import with_position
 from punctuality.operators.activity import route_code_stats, with_flight_code
 from punctuality.operators.joins import join_small
 from punctuality.plans.ranking import active_flights, route_or_default
@@ -216,9 +215,14 @@ def min_flights_having_job(
 
 def sort_by_delay_job(spark: SparkSession, tables_dir: str, min_flights: int = DEFAULT_MIN_FLIGHTS) -> DataFrame:
     """Route codes with enough legs in ascending mean delay, ties by code, with their position."""
-    stats = min_flights_having_job(spark, tables_dir, min_flights)
-    ranked = with_position(stats.select("flight_code", "avg_delay", "number_of_flights"), ["avg_delay", "flight_code"])
-    return ranked.select("position", "flight_code", "avg_delay", "number_of_flights")
+    # Codes are numbered within each minute of delay, so no task sorts them all.
+    stats = min_flights_having_job(spark, tables_dir, min_flights).withColumn("_minute", F.round("avg_delay"))
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = stats.groupBy("_minute").agg(F.count(F.lit(1)).alias("_codes"))
+    minutes = minutes.select("_minute", F.coalesce(F.sum("_codes").over(before), F.lit(0)).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("_minute").orderBy("avg_delay", "flight_code"))
+    position = (F.col("_earlier") + place).cast("int").alias("position")
+    return stats.join(F.broadcast(minutes), "_minute").select(position, "flight_code", "avg_delay", "number_of_flights")
 
 
 def top_k_job(
